@@ -110,10 +110,23 @@ def read_log_stream(
         reader = spark.readStream.schema(LOG_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(location)
+        folder, name = _split_file(spark, location)
+        if name is not None:
+            # A single exported file: follow its folder, restricted to that file.
+            reader = reader.option("pathGlobFilter", name)
+        return reader.parquet(folder)
     raise ValueError(f"unknown log backend {backend!r}")
 
 
+def _split_file(spark: SparkSession, location: str) -> tuple[str, str | None]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        return path.getParent().toString(), path.getName()
+    return location, None
+
+
 def append_log(
     messages: DataFrame,
     location: str,
