@@ -79,10 +79,27 @@ def read_log(
         )
         return _kafka_shape(reader.load())
     if backend == "parquet":
-        return spark.read.schema(LOG_SCHEMA).parquet(location)
+        return spread(spark.read.schema(LOG_SCHEMA).parquet(location))
     raise ValueError(f"unknown log backend {backend!r}")
 
 
+def spread(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Hash-partition a scan by record coordinates when it has too few splits.
+
+    A parquet row group is read by one task, so a log exported as one large
+    row group would be decoded on a single core.  When the scan has fewer
+    partitions than the cluster's default parallelism, the records are
+    spread by (topic, partition, offset): the decode then runs on every
+    core, and later de-duplication on those coordinates needs no shuffle of
+    its own.  A log stored as many row groups is left as it is.
+    """
+    spark = records.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= want:
+        return records
+    return records.repartition(want, "topic", "log_partition", "log_offset")
+
+
 def read_log_stream(
     spark: SparkSession,
     location: str,
