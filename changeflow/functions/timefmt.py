@@ -42,9 +42,14 @@ def floor_to(ts: Column, unit_micros: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(unit_micros)))
 
 
+def floor_div(value: Column, unit: int) -> Column:
+    """Exact integer floor of ``value / unit`` for 64-bit values."""
+    return ((value - F.pmod(value, F.lit(unit))) / F.lit(unit)).cast("bigint")
+
+
 def utc_day(ts: Column) -> Column:
     """UTC calendar day of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY)).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(ts), DAY).cast("int"))
 
 
 def day_in_zone(ts: Column, tz: str = "UTC") -> Column:
@@ -52,4 +57,4 @@ def day_in_zone(ts: Column, tz: str = "UTC") -> Column:
     if tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC"):
         return utc_day(ts)
     local = F.from_utc_timestamp(ts, tz)
-    return F.date_from_unix_date(F.floor(F.unix_micros(local) / F.lit(DAY)).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(local), DAY).cast("int"))

@@ -184,3 +184,29 @@ def deleted_orders(changes: DataFrame) -> DataFrame:
         F.col("d.prev.c").alias("last_customer_id"),
         F.col("d.prev.a").alias("last_amount"),
     )
+
+
+def customer_email_changes(changes: DataFrame) -> DataFrame:
+    """Every customer update that changed the email, with the email before it.
+
+    ``changes`` are decodable customer records keyed by ``id`` (deletes
+    included).  The previous email is the one of the customer's previous
+    ``r``, ``c`` or ``u`` record by log offset; comparison is exact (case and
+    spaces count), and null differs from any address.
+    """
+    recs = _by_id(changes.where(F.col("op").isin(*CHANGE_OPS)))
+    order = Window.partitionBy("id").orderBy("log_offset", "log_partition")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    prev_image = F.last(
+        F.when(F.col("op").isin(*IMAGE_OPS), F.struct(F.col("email").alias("e"))), ignorenulls=True
+    ).over(earlier)
+    seq = recs.select("*", prev_image.alias("prev"))
+    changed = (F.col("op") == "u") & F.col("prev").isNotNull() & ~F.col("prev.e").eqNullSafe(F.col("email"))
+    return seq.where(changed).select(
+        "id",
+        "log_partition",
+        "log_offset",
+        "log_ts",
+        F.col("prev.e").alias("old_email"),
+        F.col("email").alias("new_email"),
+    )

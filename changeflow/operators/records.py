@@ -109,6 +109,7 @@ def inserted_orders(
     ops: tuple[str, ...] = ("c",),
     dedupe: bool = True,
     carry: dict[str, Column] | None = None,
+    extra_fields: dict[str, T.DataType] | None = None,
 ) -> DataFrame:
     """The typed insert stream every sales job consumes.
 
@@ -117,17 +118,20 @@ def inserted_orders(
     record (same coordinates) count once.  Works on batch and streaming
     input; on a stream pass ``dedupe=False`` and de-duplicate with state.
     ``carry`` adds columns computed from the raw record (for example a digest
-    of the payload).
+    of the payload); ``extra_fields`` declares more after-image fields to
+    decode (for example ``{"channel": StringType()}``).
     """
     carry = carry or {}
+    extra_fields = extra_fields or {}
     if carry:
         records = records.select("*", *[c.alias(n) for n, c in carry.items()])
     decoded = decode_envelope(
-        records, ORDER_FIELDS, keep=tuple(LOG_META) + tuple(carry), names=names
+        records, {**ORDER_FIELDS, **extra_fields}, keep=tuple(LOG_META) + tuple(carry), names=names
     )
     out = keep_ops(decoded, ops).select(
         *LOG_META,
         *carry,
+        *extra_fields,
         "id",
         "customer_id",
         "amount",

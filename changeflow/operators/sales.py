@@ -54,6 +54,21 @@ def daily_sales_distinct_orders(inserts: DataFrame) -> DataFrame:
     return _daily(first.select("f.*"), utc_day(F.col("ordered_at")))
 
 
+def daily_sales_by_channel(inserts: DataFrame) -> DataFrame:
+    """Revenue and order count per (UTC day, sales channel); a null channel is a group.
+
+    ``inserts`` must carry the ``channel`` field of the order image.
+    """
+    return (
+        inserts.where(F.col("ordered_at").isNotNull())
+        .groupBy(utc_day(F.col("ordered_at")).alias("order_day"), "channel")
+        .agg(
+            cents_sum_to_double(F.col("cents")).alias("total_sales"),
+            F.count(F.lit(1)).alias("order_count"),
+        )
+    )
+
+
 def hourly_sales(inserts: DataFrame) -> DataFrame:
     """Revenue and order count per UTC clock hour (tumbling one-hour windows)."""
     return (
@@ -296,6 +311,7 @@ __all__ = [
     "latest_days",
     "daily_sales_distinct_orders",
     "hourly_sales",
+    "daily_sales_by_channel",
     "customer_daily_spend",
     "customer_order_stats",
     "top_customers",

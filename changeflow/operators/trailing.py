@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.money import cents_to_double
-from changeflow.functions.timefmt import DAY, MINUTE
+from changeflow.functions.timefmt import DAY, MINUTE, floor_div
 from changeflow.operators.windows import duration_micros
 
 
@@ -89,7 +89,7 @@ def _running(ticks: DataFrame, deltas: DataFrame) -> DataFrame:
     allpts = points.unionByName(moves).groupBy("tick").agg(
         F.sum("d_cents").alias("d_cents"), F.sum("d_n").alias("d_n"), F.max("is_tick").alias("is_tick")
     )
-    allpts = allpts.withColumn("day", F.floor(F.col("tick") / F.lit(DAY)))
+    allpts = allpts.withColumn("day", floor_div(F.col("tick"), DAY))
     in_day = Window.partitionBy("day").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
     local = allpts.select(
         "*",
@@ -143,7 +143,7 @@ def trailing_total_every_minute(
         "first",
         "last",
         F.explode(
-            F.sequence(F.floor(F.col("first") / F.lit(DAY)), F.floor(F.col("last") / F.lit(DAY)))
+            F.sequence(floor_div(F.col("first"), DAY), floor_div(F.col("last"), DAY))
         ).alias("day"),
     ).repartition("day")
     day_first = F.greatest(F.col("first"), F.col("day") * F.lit(DAY))

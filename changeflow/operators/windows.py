@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.money import cents_to_double
-from changeflow.functions.timefmt import HOUR, MINUTE
+from changeflow.functions.timefmt import HOUR, MINUTE, floor_div
 
 _UNITS = {
     "second": 1_000_000,
@@ -68,8 +68,8 @@ def expand_and_sum(
     chunk = _chunk_micros(size, slide)
     panes = rows.groupBy(*keys, lo.alias("lo"), hi.alias("hi")).agg(F.sum("cents").alias("cents"))
     panes = panes.where(F.col("lo") <= F.col("hi"))
-    c_lo = F.floor(F.col("lo") / F.lit(chunk))
-    c_hi = F.floor(F.col("hi") / F.lit(chunk))
+    c_lo = floor_div(F.col("lo"), chunk)
+    c_hi = floor_div(F.col("hi"), chunk)
     routed = panes.select("*", F.explode(F.sequence(c_lo, c_hi)).alias("chunk")).repartition(
         *by, "chunk"
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow.functions.money import cents
 from changeflow.operators import capture, logs, mirror, quality, records, sales, trailing, windows
@@ -80,6 +81,11 @@ def daily_sales_distinct_orders(spark: SparkSession, tables: str) -> DataFrame:
     return sales.daily_sales_distinct_orders(_inserts(spark, tables))
 
 
+def daily_sales_by_channel(spark: SparkSession, tables: str) -> DataFrame:
+    inserts = records.inserted_orders(order_log(spark, tables), extra_fields={"channel": T.StringType()})
+    return sales.daily_sales_by_channel(inserts)
+
+
 def hourly_sales(spark: SparkSession, tables: str) -> DataFrame:
     return sales.hourly_sales(_inserts(spark, tables))
 
@@ -210,6 +216,13 @@ def customer_table_mirror(spark: SparkSession, tables: str) -> DataFrame:
     return _customers(spark, tables)
 
 
+def customer_email_changes(spark: SparkSession, tables: str) -> DataFrame:
+    changes = records.decode_customer_changes(customer_log(spark, tables), dedupe=False)
+    return mirror.customer_email_changes(
+        changes.where(F.col("decodable")).drop("id").withColumnRenamed("key", "id")
+    )
+
+
 def order_versions(spark: SparkSession, tables: str) -> DataFrame:
     return mirror.order_versions(_order_changes(spark, tables))
 
