@@ -197,13 +197,14 @@ def approx_amount_quantiles_daily(inserts: DataFrame, accuracy: int = 10_000) ->
 def heavy_hitter_customers(inserts: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Customers holding at least ``min_share`` of the inserts with a customer.
 
-    Per-customer counts are combined map-side, so the shuffle carries one row
-    per customer per task; the grand total is a one-row aggregate joined by
-    broadcast (one row, whatever the input size).  Shares are exact.
+    One pass over the inserts: per-customer counts are combined map-side, so
+    the shuffle carries one row per customer per task, and the grand total is
+    summed from those counts (a one-row table joined by broadcast).  Shares
+    are exact.
     """
     known = inserts.where(F.col("customer_id").isNotNull())
     counts = known.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    total = known.agg(F.count(F.lit(1)).alias("total"))
+    total = counts.agg(F.sum("n").alias("total"))
     return (
         counts.crossJoin(F.broadcast(total))
         .select("customer_id", (F.col("n") / F.col("total")).alias("share"))
@@ -252,13 +253,18 @@ def daily_sales_forecast(inserts: DataFrame, horizon_days: int = 7) -> DataFrame
     Spark aggregates over the daily table (one row per day), so the fit is
     cheap whatever the volume of orders behind it.
     """
-    span = inserts.agg(
-        F.min(utc_day(F.col("log_ts"))).alias("first_day"),
-        F.max(utc_day(F.col("log_ts"))).alias("last_day"),
+    log_day = utc_day(F.col("log_ts"))
+    per_day = inserts.groupBy(utc_day(F.col("ordered_at")).alias("order_day")).agg(
+        cents_sum_to_double(F.col("cents")).alias("total_sales"),
+        F.min(log_day).alias("first_log_day"),
+        F.max(log_day).alias("last_log_day"),
+    )
+    # The span of log days comes from the daily rows, so the log is read once.
+    span = per_day.agg(
+        F.min("first_log_day").alias("first_day"), F.max("last_log_day").alias("last_day")
     )
     daily = (
-        daily_sales(inserts)
-        .where(F.col("order_day").isNotNull())
+        per_day.where(F.col("order_day").isNotNull())
         .crossJoin(F.broadcast(span))
         .where(F.col("order_day").between(F.col("first_day"), F.col("last_day")))
         .select(
