@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 
 def cents(amount: Column) -> Column:
-    """Amount (double or decimal) as whole cents, rounded half-up."""
-    return F.round(amount.cast("double") * F.lit(100.0)).cast("bigint")
+    """Amount (double or decimal) as whole cents, rounded half-up.
+
+    An amount too large for 64-bit cents (or not finite) becomes null rather
+    than failing the job under ANSI casts.
+    """
+    return F.round(amount.cast("double") * F.lit(100.0)).try_cast("bigint")
 
 
 def cents_to_double(c: Column) -> Column:

@@ -98,6 +98,26 @@ def order_changes(records: DataFrame, names: FieldNames = FieldNames(), dedupe:
     return distinct_records(out) if dedupe else out
 
 
+def with_event_time(
+    df: DataFrame, source: str = "ordered_at_raw", target: str = "ordered_at", strict: bool = False
+) -> DataFrame:
+    """Add ``target``: the instant of the ISO-8601 text in ``source`` (null if none)."""
+    return df.withColumn(target, iso_instant(F.col(source), strict=strict))
+
+
+def to_messages(df: DataFrame, key: Column | None = None, timestamp_format: str | None = None) -> DataFrame:
+    """Serialise each whole row as a JSON ``msg_value``; with ``key``, add ``msg_key``.
+
+    The key (for instance a constant ``F.lit("TOTAL_30MIN")``) is not repeated
+    in the value; null fields are omitted; timestamps are ISO-8601 in UTC.
+    """
+    options = {"timestampFormat": timestamp_format or "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    value = F.to_json(F.struct(*[F.col(c) for c in df.columns]), options).alias("msg_value")
+    if key is None:
+        return df.select(value)
+    return df.select(key.cast("string").alias("msg_key"), value)
+
+
 def keep_ops(changes: DataFrame, ops: tuple[str, ...] = ("c",)) -> DataFrame:
     """Keep records whose op is listed; other and null ops are dropped."""
     return changes.where(F.col("op").isin(*ops))

@@ -97,3 +97,24 @@ def test_quarantine_reasons(spark):
     valid, bad = records.split_order_records(log_frame(spark, rows))
     assert valid.count() + bad.count() == len(rows)
     assert set(valid.columns) == set(log_frame(spark, rows).columns)
+
+
+def test_messages_carry_the_key_outside_the_value(spark):
+    df = spark.createDataFrame([(None,), (12.5,)], "total double")
+    msgs = records.to_messages(df, key=F.lit("TOTAL_30MIN")).collect()
+    assert {(m.msg_key, m.msg_value) for m in msgs} == {("TOTAL_30MIN", "{}"), ("TOTAL_30MIN", '{"total":12.5}')}
+
+
+def test_strict_times_fail_on_junk(spark):
+    import pytest
+
+    rows = [(0, "2026-05-01 00:00:00", 1, order("c", 1, 1, 1.0, "nope"))]
+    frame = records.decode_order_changes(log_frame(spark, rows), strict=True)
+    with pytest.raises(Exception):
+        frame.collect()
+
+
+def test_huge_amounts_do_not_fail_the_job(spark):
+    rows = [(0, "2026-05-01 00:00:00", 1, order("c", 1, 1, 1e300, "2026-05-01T00:00:00Z"))]
+    [r] = records.inserted_orders(log_frame(spark, rows)).collect()
+    assert r.amount == 1e300 and r.cents is None
