@@ -36,20 +36,29 @@ def apply_changes(
     log record.
     """
     fields = [c for c in columns if c != key]
+    # One id keeps to one log partition, so its offset orders its records;
+    # snapshot rows get -1.  Each column is reduced with its own max_by over
+    # that one 64-bit position, which keeps the aggregation buffers
+    # fixed-width (a hash aggregate rather than a sort) for numeric tables.
     logged = changes.where(F.col("op").isin(*CHANGE_OPS)).select(
         key,
-        F.struct(F.col("log_offset"), F.col("log_partition")).alias("pos"),
-        F.struct(F.col("op"), *[F.col(c) for c in fields]).alias("row"),
+        F.col("log_offset").alias("pos"),
+        (F.col("op") == "d").alias("deleted"),
+        *[F.col(c) for c in fields],
     )
     if snapshot is not None:
         start = snapshot.select(
             key,
-            F.struct(F.lit(-1).cast("bigint").alias("log_offset"), F.lit(-1).alias("log_partition")).alias("pos"),
-            F.struct(F.lit("r").alias("op"), *[F.col(c) for c in fields]).alias("row"),
+            F.lit(-1).cast("bigint").alias("pos"),
+            F.lit(False).alias("deleted"),
+            *[F.col(c) for c in fields],
         )
         logged = start.unionByName(logged)
-    latest = logged.groupBy(key).agg(F.max_by("row", "pos").alias("row"))
-    return latest.where(F.col("row.op") != "d").select(key, *[F.col(f"row.{c}").alias(c) for c in fields])
+    latest = logged.groupBy(key).agg(
+        F.max_by("deleted", "pos").alias("deleted"),
+        *[F.max_by(c, "pos").alias(c) for c in fields],
+    )
+    return latest.where(~F.col("deleted")).select(key, *fields)
 
 
 def snapshot_orders(snapshot: DataFrame) -> DataFrame:
@@ -103,14 +112,24 @@ def mirror_drift_report(mirror: DataFrame, snapshot: DataFrame) -> DataFrame:
     return both.select("id", issue.alias("issue")).where(F.col("issue").isNotNull())
 
 
+def _log_order():
+    """Records of one id in log order (copies adjacent)."""
+    return Window.partitionBy("id").orderBy("log_offset", "log_partition", "topic")
+
+
 def _by_id(changes: DataFrame) -> DataFrame:
-    """Decodable order records, one per coordinate, hash-partitioned by id.
+    """Decodable records of each id in log order, one row per record.
 
-    Partitioning by id once serves both the de-duplication (its keys contain
-    the id) and the per-id windows that follow, so the records are shuffled
-    a single time.
+    Copies of a record sit next to each other in this order and are dropped
+    by comparing each row with the one before it; the later per-id windows
+    use the same partitioning and order, so the records are shuffled and
+    sorted a single time.
     """
-    return changes.repartition("id").dropDuplicates(["id", *COORDS])
+    here = F.struct(*[F.col(c) for c in COORDS])
+    prev = F.lag(here).over(_log_order())
+    return changes.withColumn("_prev", prev).where(
+        F.col("_prev").isNull() | (F.col("_prev") != here)
+    ).drop("_prev")
 
 
 def order_versions(changes: DataFrame) -> DataFrame:
@@ -120,7 +139,7 @@ def order_versions(changes: DataFrame) -> DataFrame:
     log time of the order's next ``r``, ``c``, ``u`` or ``d`` record.
     """
     recs = _by_id(changes.where(F.col("op").isin(*CHANGE_OPS)))
-    order = Window.partitionBy("id").orderBy("log_offset", "log_partition")
+    order = _log_order()
     is_image = F.col("op").isin(*IMAGE_OPS)
     seq = recs.select(
         "*",
@@ -144,7 +163,7 @@ def order_versions(changes: DataFrame) -> DataFrame:
 def order_amount_revisions(changes: DataFrame) -> DataFrame:
     """Every update record with the amount of the order's previous image."""
     recs = _by_id(changes.where(F.col("op").isin(*CHANGE_OPS)))
-    order = Window.partitionBy("id").orderBy("log_offset", "log_partition")
+    order = _log_order()
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     prev_image = F.last(
         F.when(F.col("op").isin(*IMAGE_OPS), F.struct(F.col("cents").alias("c"))), ignorenulls=True
@@ -166,7 +185,7 @@ def order_amount_revisions(changes: DataFrame) -> DataFrame:
 def deleted_orders(changes: DataFrame) -> DataFrame:
     """Deleted orders with the time of their last delete and their last image before it."""
     recs = _by_id(changes.where(F.col("op").isin(*CHANGE_OPS)))
-    order = Window.partitionBy("id").orderBy("log_offset", "log_partition")
+    order = _log_order()
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     prev_image = F.last(
         F.when(
@@ -195,7 +214,7 @@ def customer_email_changes(changes: DataFrame) -> DataFrame:
     spaces count), and null differs from any address.
     """
     recs = _by_id(changes.where(F.col("op").isin(*CHANGE_OPS)))
-    order = Window.partitionBy("id").orderBy("log_offset", "log_partition")
+    order = _log_order()
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     prev_image = F.last(
         F.when(F.col("op").isin(*IMAGE_OPS), F.struct(F.col("email").alias("e"))), ignorenulls=True
