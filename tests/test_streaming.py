@@ -125,3 +125,35 @@ def test_clock_ticks_publish_without_new_records(spark, scratch_dir):
     time.sleep(8)
     query.stop()
     assert len({r.batch_id for r in read_messages(spark, out).collect()}) >= 2
+
+
+def test_keyed_window_updates_compact_to_the_latest_total(spark, scratch_dir):
+    from changeflow.operators.logs import compact
+
+    source, out, chk = (os.path.join(scratch_dir, p) for p in ("source", "out", "chk"))
+    for rows in LATE_DELIVERIES[:2]:
+        deliver(spark, source, rows)
+        run(jobs.spend_windows_stream(spark, source, out, chk, trigger=ONCE, keyed=True))
+    msgs = read_messages(spark, out)
+    assert msgs.where(F.col("msg_key").isNull()).count() == 0
+    as_log = msgs.select(
+        F.col("msg_key").cast("binary").alias("msg_key"),
+        F.col("msg_value").cast("binary").alias("msg_value"),
+        F.lit("spend").alias("topic"),
+        F.lit(0).alias("log_partition"),
+        "log_offset",
+        F.current_timestamp().alias("log_ts"),
+    )
+    assert compact(as_log).count() == jobs.latest_window_totals(spark, out).count() == 20
+
+
+def test_refresh_with_a_scan_bound_reads_recent_records_only(spark, scratch_dir):
+    from changeflow.plans.streams import log_replay_clock
+
+    source, out, chk = (os.path.join(scratch_dir, p) for p in ("source", "out", "chk"))
+    deliver(spark, source, [
+        (0, "2025-10-28 12:00:00", 1, order("c", 1, 1, 10.0, "2025-10-30T12:20:00Z")),
+        (1, "2025-10-30 12:25:00", 2, order("c", 2, 1, 5.0, "2025-10-30T12:24:00Z")),
+    ])
+    run(jobs.trailing_total_refresh(spark, source, out, chk, clock=log_replay_clock, trigger=ONCE, scan_back="1 day"))
+    assert jobs.published_total(spark, out).first().total == 5.0
