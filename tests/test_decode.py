@@ -14,6 +14,7 @@ def decoded(spark, rows):
 
 
 def test_dirty_payloads_keep_their_row_with_null_fields(spark):
+    # Deliberately damaged payloads, made up for the test.
     cut = order("c", 10, 1, 5.0, "2026-05-01T00:00:00Z")[:60]
     # A cut-off value that still contains a complete "op" member.
     cut_after_op = order("c", 11, 1, 5.0, "2026-05-01T00:00:00Z")[:-10]
@@ -81,6 +82,7 @@ def test_payload_is_parsed_once_and_stays_in_the_jvm(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up records, each damaged in one way.
     rows = [
         (0, "2026-05-01 00:00:00", 1, b'{"after":{"id":1'),
         (1, "2026-05-01 00:00:01", 2, json.dumps({"schema": {}, "payload": {"op": "c"}}).encode()),
