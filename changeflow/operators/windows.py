@@ -182,7 +182,11 @@ def batch_watermarks(batched: DataFrame, delay: str = "10 minutes") -> DataFrame
 
 
 def with_watermark_drops(
-    batched: DataFrame, size: str = "10 minutes", slide: str = "1 minute", delay: str = "10 minutes"
+    batched: DataFrame,
+    size: str = "10 minutes",
+    slide: str = "1 minute",
+    delay: str = "10 minutes",
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """Attach to each timed insert its batch watermark and the window starts it counts in.
 
@@ -193,7 +197,8 @@ def with_watermark_drops(
     is broadcast.
     """
     w, s = duration_micros(size), duration_micros(slide)
-    marks = batch_watermarks(batched, delay)
+    if marks is None:
+        marks = batch_watermarks(batched, delay)
     timed = batched.where(F.col("ordered_at").isNotNull()).join(F.broadcast(marks), "batch", "left")
     t = F.unix_micros("ordered_at")
     pane = t - F.pmod(t, F.lit(s))
@@ -211,6 +216,42 @@ def with_watermark_drops(
     )
 
 
+def late_records_against(
+    batched: DataFrame,
+    previous: DataFrame,
+    size: str = "10 minutes",
+    slide: str = "1 minute",
+    delay: str = "10 minutes",
+) -> DataFrame:
+    """Late inserts of ``batched`` given the order times of earlier batches.
+
+    ``previous`` holds ``batch`` and ``max_t`` (micros) rows for the batches
+    before; the watermark of each batch of ``batched`` is computed over both.
+    """
+    d = duration_micros(delay)
+    current = batched.groupBy("batch").agg(F.max(F.unix_micros("ordered_at")).alias("max_t"))
+    both = previous.select("batch", "max_t").unionByName(current)
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = both.groupBy("batch").agg(F.max("max_t").alias("max_t")).select(
+        "batch", (F.max("max_t").over(earlier) - F.lit(d)).alias("watermark")
+    )
+    marked = with_watermark_drops(batched, size, slide, delay, marks=marks)
+    return _late_columns(marked)
+
+
+def _late_columns(marked: DataFrame) -> DataFrame:
+    return marked.where(F.col("dropped_windows") > 0).select(
+        "topic",
+        "log_partition",
+        "log_offset",
+        "id",
+        "customer_id",
+        "ordered_at",
+        F.timestamp_micros("watermark").alias("watermark"),
+        "dropped_windows",
+    )
+
+
 def late_window_totals(
     batched: DataFrame, size: str = "10 minutes", slide: str = "1 minute", delay: str = "10 minutes"
 ) -> DataFrame:
@@ -225,17 +266,7 @@ def late_records(
     batched: DataFrame, size: str = "10 minutes", slide: str = "1 minute", delay: str = "10 minutes"
 ) -> DataFrame:
     """Inserts the streaming job drops from at least one window, with the watermark."""
-    marked = with_watermark_drops(batched, size, slide, delay)
-    return marked.where(F.col("dropped_windows") > 0).select(
-        "topic",
-        "log_partition",
-        "log_offset",
-        "id",
-        "customer_id",
-        "ordered_at",
-        F.timestamp_micros("watermark").alias("watermark"),
-        "dropped_windows",
-    )
+    return _late_columns(with_watermark_drops(batched, size, slide, delay))
 
 
 def window_updates(

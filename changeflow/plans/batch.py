@@ -62,6 +62,18 @@ def quarantine_order_records(spark: SparkSession, tables: str) -> DataFrame:
     return records.quarantine_order_records(order_log(spark, tables))
 
 
+def split_order_log(spark: SparkSession, tables: str, valid_out: str, quarantine_out: str) -> None:
+    """Write the order log's usable records and its quarantined ones (with reasons) apart.
+
+    Valid records keep their columns unchanged, so every job can read
+    ``valid_out`` as its log; ``quarantine_out`` adds the first failing
+    reason.  Copies are kept as they are in both.
+    """
+    valid, quarantined = records.split_order_records(order_log(spark, tables))
+    valid.write.mode("overwrite").parquet(valid_out)
+    quarantined.write.mode("overwrite").parquet(quarantine_out)
+
+
 # --- daily and per-customer sales -------------------------------------------
 
 

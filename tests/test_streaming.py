@@ -157,3 +157,27 @@ def test_refresh_with_a_scan_bound_reads_recent_records_only(spark, scratch_dir)
     ])
     run(jobs.trailing_total_refresh(spark, source, out, chk, clock=log_replay_clock, trigger=ONCE, scan_back="1 day"))
     assert jobs.published_total(spark, out).first().total == 5.0
+
+
+def test_late_record_side_table_matches_the_replay(spark, scratch_dir):
+    source, side, marks, chk = (os.path.join(scratch_dir, p) for p in ("source", "side", "marks", "chk"))
+    for rows in LATE_DELIVERIES:
+        deliver(spark, source, rows)
+        run(jobs.late_records_stream(spark, source, side, marks, chk, trigger=ONCE))
+    got = {(r.id, r.dropped_windows, r.watermark.strftime("%H:%M")) for r in spark.read.parquet(side).collect()}
+    assert got == {(3, 5, "12:20"), (4, 10, "12:20")}
+
+
+def test_split_log_keeps_valid_records_unchanged(spark, scratch_dir):
+    from changeflow.plans import batch
+    from tests.conftest import tables
+
+    folder = tables("sf0.01")
+    valid_out, bad_out = os.path.join(scratch_dir, "valid"), os.path.join(scratch_dir, "bad")
+    batch.split_order_log(spark, folder, valid_out, bad_out)
+    log = spark.read.parquet(f"{folder}/order_log.parquet")
+    valid, bad = spark.read.parquet(valid_out), spark.read.parquet(bad_out)
+    assert valid.count() + bad.count() == log.count()
+    assert valid.unionByName(bad.drop("reason")).exceptAll(log).count() == 0
+    from changeflow.operators import records as rec
+    assert bad.select("topic", "log_partition", "log_offset").distinct().count() == rec.quarantine_order_records(log).count()
