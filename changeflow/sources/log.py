@@ -107,6 +107,7 @@ def read_log_stream(
     start: str = "earliest",
     options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    spread: bool | None = None,
 ) -> DataFrame:
     """Follow the log as a stream.
 
@@ -114,7 +115,15 @@ def read_log_stream(
     follows only new ones (Kafka).  A parquet log is a folder of files: each
     new file is new records, and the first micro-batch holds the files
     present at start.
+
+    With ``spread`` (the default for parquet, where one exported file is one
+    task) records are hash-partitioned by (topic, partition, offset) before
+    decoding, so every core parses; the partitioning equals the one the
+    streaming de-duplication on those coordinates needs, so it costs no
+    extra shuffle there.
     """
+    if spread is None:
+        spread = backend == "parquet"
     if backend == "kafka":
         reader = (
             spark.readStream.format("kafka")
@@ -122,7 +131,8 @@ def read_log_stream(
             .option("subscribe", location)
             .option("startingOffsets", start)
         )
-        return _kafka_shape(reader.load())
+        stream = _kafka_shape(reader.load())
+        return stream.repartition("topic", "log_partition", "log_offset") if spread else stream
     if backend == "parquet":
         reader = spark.readStream.schema(LOG_SCHEMA)
         if max_files_per_trigger:
@@ -131,7 +141,8 @@ def read_log_stream(
         if name is not None:
             # A single exported file: follow its folder, restricted to that file.
             reader = reader.option("pathGlobFilter", name)
-        return reader.parquet(folder)
+        stream = reader.parquet(folder)
+        return stream.repartition("topic", "log_partition", "log_offset") if spread else stream
     raise ValueError(f"unknown log backend {backend!r}")
 
 
