@@ -199,16 +199,14 @@ def heavy_hitter_customers(inserts: DataFrame, min_share: float = 0.01) -> DataF
 
     One pass over the inserts: per-customer counts are combined map-side, so
     the shuffle carries one row per customer per task, and the grand total is
-    summed from those counts (a one-row table joined by broadcast).  Shares
-    are exact.
+    a scalar subquery summed from those same counts (the exchange is
+    reused).  Shares are exact.
     """
     known = inserts.where(F.col("customer_id").isNotNull())
     counts = known.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .select("customer_id", (F.col("n") / F.col("total")).alias("share"))
-        .where(F.col("share") >= min_share)
+    total = counts.select(F.sum("n")).scalar()
+    return counts.select("customer_id", (F.col("n") / total).alias("share")).where(
+        F.col("share") >= min_share
     )
 
 
@@ -259,32 +257,29 @@ def daily_sales_forecast(inserts: DataFrame, horizon_days: int = 7) -> DataFrame
         F.min(log_day).alias("first_log_day"),
         F.max(log_day).alias("last_log_day"),
     )
-    # The span of log days comes from the daily rows, so the log is read once.
-    span = per_day.agg(
-        F.min("first_log_day").alias("first_day"), F.max("last_log_day").alias("last_day")
-    )
+    # The span of log days comes from the daily rows, so the log is read once;
+    # the span and the fitted line are one-row scalar subqueries.
+    first_day = per_day.select(F.min("first_log_day")).scalar()
+    last_day = per_day.select(F.max("last_log_day")).scalar()
     daily = (
         per_day.where(F.col("order_day").isNotNull())
-        .crossJoin(F.broadcast(span))
-        .where(F.col("order_day").between(F.col("first_day"), F.col("last_day")))
+        .where(F.col("order_day").between(first_day, last_day))
         .select(
             "order_day",
             F.unix_date("order_day").cast("double").alias("x"),
             F.col("total_sales").alias("y"),
             F.dayofweek("order_day").alias("weekday"),
-            "last_day",
         )
     )
     fit = daily.agg(
         F.regr_slope("y", "x").alias("slope"),
         F.regr_intercept("y", "x").alias("intercept"),
-        F.max("last_day").alias("last_day"),
         F.count(F.lit(1)).alias("history_days"),
-    )
-    residual = (
-        daily.crossJoin(F.broadcast(fit.select("slope", "intercept")))
-        .groupBy("weekday")
-        .agg(F.avg(F.col("y") - (F.col("slope") * F.col("x") + F.col("intercept"))).alias("season"))
+    ).select("*", last_day.alias("last_day"))
+    slope = daily.select(F.regr_slope("y", "x")).scalar()
+    intercept = daily.select(F.regr_intercept("y", "x")).scalar()
+    residual = daily.groupBy("weekday").agg(
+        F.avg(F.col("y") - (slope * F.col("x") + intercept)).alias("season")
     )
     future = fit.select(
         "slope",
