@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.money import cents
+from changeflow.functions.timefmt import utc_day
 from changeflow.operators import capture, logs, mirror, quality, records, sales, trailing, windows
 from changeflow.sources.log import read_log
 from changeflow.sources.tables import read_table, table_path
@@ -46,6 +47,37 @@ def _customers(spark: SparkSession, tables: str) -> DataFrame:
 # --- decoding and validation ------------------------------------------------
 
 
+def write_change_table(spark: SparkSession, tables: str, out: str, files_per_day: int = 16) -> None:
+    """Decode the order log once into a narrow typed table, partitioned by log day.
+
+    Every record keeps its coordinates, op and typed after-fields (cents
+    included); copies are removed; payload bytes are not kept.  Jobs that run
+    often can read this table with :func:`read_change_table` instead of
+    re-parsing every payload: the insert stream is then a column-pruned,
+    partition-pruned parquet scan.  Appending a new day's partition keeps it
+    current.  Each UTC log day is spread over ``files_per_day`` tasks (by a
+    hash of the record offset), so a busy day is not written by one task.
+    """
+    changes = records.order_changes(order_log(spark, tables), dedupe=True)
+    bucket = F.pmod(F.xxhash64("topic", "log_partition", "log_offset"), F.lit(files_per_day))
+    (
+        changes.withColumn("log_day", utc_day(F.col("log_ts")))
+        .repartition("log_day", bucket)
+        .write.mode("overwrite")
+        .partitionBy("log_day")
+        .parquet(out)
+    )
+
+
+def read_change_table(spark: SparkSession, location: str, ops: tuple[str, ...] = ("c",)) -> DataFrame:
+    """Records of ops ``ops`` from a table written by :func:`write_change_table`.
+
+    With the default this is the insert stream in the shape every sales
+    operator takes.
+    """
+    return spark.read.parquet(location).where(F.col("op").isin(*ops)).drop("log_day", "op")
+
+
 def decode_order_changes(spark: SparkSession, tables: str) -> DataFrame:
     return records.decode_order_changes(order_log(spark, tables)).drop("decodable", "key")
 

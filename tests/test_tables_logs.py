@@ -142,3 +142,15 @@ def test_forecast_tracks_held_out_days(spark):
     naive = sum(abs(a - mean) for a in actual) / len(actual)
     # Within 50% of the average daily revenue on days it never saw.
     assert mae <= 0.5 * mean, (mae, naive, mean)
+
+
+def test_change_table_gives_the_same_sales(spark, scratch_dir):
+    from changeflow.operators import sales
+
+    folder = tables("sf0.01")
+    out = f"{scratch_dir}/changes"
+    batch.write_change_table(spark, folder, out)
+    inserts = batch.read_change_table(spark, out)
+    got = sales.daily_sales(inserts)
+    want = batch.daily_sales(spark, folder)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
