@@ -120,3 +120,14 @@ def test_huge_amounts_do_not_fail_the_job(spark):
     rows = [(0, "2026-05-01 00:00:00", 1, order("c", 1, 1, 1e300, "2026-05-01T00:00:00Z"))]
     [r] = records.inserted_orders(log_frame(spark, rows)).collect()
     assert r.amount == 1e300 and r.cents is None
+
+
+def test_kafka_records_take_the_log_shape(spark):
+    from changeflow.sources.log import LOG_SCHEMA, _kafka_shape
+
+    # A made-up row with the columns Spark's Kafka source produces.
+    kafka = spark.createDataFrame(
+        [(b'{"id":1}', b"{}", "t", 0, 5, None, 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    assert _kafka_shape(kafka).schema.simpleString() == LOG_SCHEMA.simpleString()
