@@ -180,3 +180,18 @@ def test_approximate_aggregates_stay_in_their_bounds(spark):
         if true < 0.009:
             assert c.customer_id not in shares
     ins.unpersist()
+
+
+@pytest.mark.parametrize("size,slide", [("2 minutes", "1 minute"), ("15 minutes", "5 minutes"), ("1 hour", "1 minute"), ("3 hours", "30 minutes")])
+def test_windows_match_spark_window_grouping(spark, size, slide):
+    from changeflow.sources.log import read_log
+    from tests.conftest import tables
+
+    ins = records.inserted_orders(read_log(spark, tables("odd") + "/order_log.parquet")).where(F.col("ordered_at").isNotNull())
+    ours = windows.sliding_totals(ins, size, slide).select("window_start", "customer_id", F.round(F.col("total") * 100).cast("bigint").alias("c"))
+    theirs = ins.groupBy(F.window("ordered_at", size, slide).alias("w"), "customer_id").agg(F.sum("cents").alias("c")).select(
+        F.col("w.start").alias("window_start"), "customer_id", "c"
+    )
+    from collections import Counter
+
+    assert Counter(map(tuple, ours.collect())) == Counter(map(tuple, theirs.collect()))
