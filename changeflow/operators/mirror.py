@@ -61,6 +61,33 @@ def apply_changes(
     return latest.where(~F.col("deleted")).select(key, *fields)
 
 
+def latest_changes(changes: DataFrame, columns: list[str], key: str = "id") -> DataFrame:
+    """The latest change per key of ``changes``: ``key``, ``pos``, ``deleted`` and the columns.
+
+    This is what one micro-batch contributes to a merge-on-read mirror.
+    """
+    fields = [c for c in columns if c != key]
+    logged = changes.where(F.col("op").isin(*CHANGE_OPS)).select(
+        key, F.col("log_offset").alias("pos"), (F.col("op") == "d").alias("deleted"), *fields
+    )
+    return logged.groupBy(key).agg(
+        F.max("pos").alias("pos"),
+        F.max_by("deleted", "pos").alias("deleted"),
+        *[F.max_by(c, "pos").alias(c) for c in fields],
+    )
+
+
+def apply_latest(base: DataFrame, latest: DataFrame, columns: list[str], key: str = "id") -> DataFrame:
+    """``base`` rows with per-key latest changes (from :func:`latest_changes`) applied."""
+    fields = [c for c in columns if c != key]
+    start = base.select(key, F.lit(-1).cast("bigint").alias("pos"), F.lit(False).alias("deleted"), *fields)
+    both = start.unionByName(latest.select(key, "pos", "deleted", *fields))
+    reduced = both.groupBy(key).agg(
+        F.max_by("deleted", "pos").alias("deleted"), *[F.max_by(c, "pos").alias(c) for c in fields]
+    )
+    return reduced.where(~F.col("deleted")).select(key, *fields)
+
+
 def snapshot_orders(snapshot: DataFrame) -> DataFrame:
     """An orders snapshot with the amount as a double."""
     return snapshot.select(

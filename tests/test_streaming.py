@@ -181,3 +181,28 @@ def test_split_log_keeps_valid_records_unchanged(spark, scratch_dir):
     assert valid.unionByName(bad.drop("reason")).exceptAll(log).count() == 0
     from changeflow.operators import records as rec
     assert bad.select("topic", "log_partition", "log_offset").distinct().count() == rec.quarantine_order_records(log).count()
+
+
+def test_merge_on_read_mirror_matches_the_rewritten_one(spark, scratch_dir):
+    from changeflow.operators.mirror import ORDER_COLUMNS
+
+    start = spark.createDataFrame(
+        [(1, 10, 1.0, None), (2, 20, 2.0, None)], "id bigint, customer_id bigint, amount double, ordered_at timestamp"
+    )
+    deliveries = [
+        [(0, "2025-10-30 12:00:00", 1, order("u", 1, 11, 1.5, None)), (1, "2025-10-30 12:00:01", 3, order("c", 3, 30, 3.0, None))],
+        [(2, "2025-10-30 12:00:02", 2, order("d", 2, None, None, None)), (3, "2025-10-30 12:00:03", 3, order("u", 3, 31, 3.5, None)),
+         (3, "2025-10-30 12:00:03", 3, order("u", 3, 31, 3.5, None))],
+    ]
+    results = {}
+    for layout in ("deltas", "rewrite"):
+        source, table, chk = (os.path.join(scratch_dir, layout, p) for p in ("source", "table", "chk"))
+        for rows in deliveries:
+            deliver(spark, source, rows)
+            run(jobs.order_mirror_stream(spark, source, start, table, chk, trigger=ONCE, layout=layout))
+        current = jobs.read_mirror(spark, table, ORDER_COLUMNS) if layout == "deltas" else vt.read_current(spark, table)
+        results[layout] = sorted((r.id, r.customer_id, r.amount) for r in current.collect())
+    assert results["deltas"] == results["rewrite"] == [(1, 11, 1.5), (3, 31, 3.5)]
+    compacted = os.path.join(scratch_dir, "compacted")
+    jobs.compact_mirror(spark, os.path.join(scratch_dir, "deltas", "table"), ORDER_COLUMNS, compacted)
+    assert sorted((r.id, r.customer_id, r.amount) for r in spark.read.parquet(compacted).collect()) == results["deltas"]
