@@ -154,6 +154,22 @@ def top_customers_per_day(inserts: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
+def new_customers_daily(inserts: DataFrame) -> DataFrame:
+    """Customers whose first insert (by order time) falls on each UTC day.
+
+    Two aggregates, both combined map-side: the first order time per
+    customer, then a count per day of those first times.
+    """
+    first = (
+        inserts.where(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min("ordered_at").alias("first_at"))
+    )
+    return first.groupBy(utc_day(F.col("first_at")).alias("order_day")).agg(
+        F.count(F.lit(1)).alias("new_customers")
+    )
+
+
 def active_customers_daily(inserts: DataFrame) -> DataFrame:
     """Distinct non-null customers per UTC day (0 when a day's inserts all lack one)."""
     return (
@@ -317,6 +333,7 @@ __all__ = [
     "customer_order_stats",
     "top_customers",
     "top_customers_per_day",
+    "new_customers_daily",
     "active_customers_daily",
     "approx_distinct_customers_daily",
     "approx_amount_quantiles_daily",

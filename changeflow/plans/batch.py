@@ -166,6 +166,11 @@ def top_customers_per_day(spark: SparkSession, tables: str, n: int = 3) -> DataF
     return sales.top_customers_per_day(_inserts(spark, tables), n)
 
 
+def new_customers_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers whose first order falls on each UTC day."""
+    return sales.new_customers_daily(_inserts(spark, tables))
+
+
 def active_customers_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Exact count of distinct ordering customers per UTC day."""
     return sales.active_customers_daily(_inserts(spark, tables))
