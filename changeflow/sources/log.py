@@ -18,6 +18,7 @@ messages ``msg_key string, msg_value string`` plus ``batch_id`` and
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,19 +68,32 @@ def read_log(
     start: str = "earliest",
     end: str = "latest",
     options: dict[str, str] | None = None,
+    since: str | None = None,
 ) -> DataFrame:
-    """Bounded scan of every retained record between ``start`` and ``end``."""
+    """Bounded scan of every retained record between ``start`` and ``end``.
+
+    ``since`` (an ISO-8601 instant) skips records logged before it: Kafka
+    starts each partition at that log time (``startingTimestamp``); on
+    parquet the bound becomes a pushed-down filter on ``log_ts``.
+    """
     if backend == "kafka":
         reader = (
             spark.read.format("kafka")
             .options(**(options or {}))
             .option("subscribe", location)
-            .option("startingOffsets", start)
             .option("endingOffsets", end)
         )
+        if since is not None:
+            millis = int(datetime.fromisoformat(since).timestamp() * 1000)
+            reader = reader.option("startingTimestamp", str(millis))
+        else:
+            reader = reader.option("startingOffsets", start)
         return _kafka_shape(reader.load())
     if backend == "parquet":
-        return spread(spark.read.schema(LOG_SCHEMA).parquet(location))
+        records = spark.read.schema(LOG_SCHEMA).parquet(location)
+        if since is not None:
+            records = records.where(F.col("log_ts") >= F.lit(since).cast("timestamp"))
+        return spread(records)
     raise ValueError(f"unknown log backend {backend!r}")
 
 

@@ -131,3 +131,15 @@ def test_kafka_records_take_the_log_shape(spark):
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
     )
     assert _kafka_shape(kafka).schema.simpleString() == LOG_SCHEMA.simpleString()
+
+
+def test_log_reads_from_an_instant_with_a_pushed_filter(spark):
+    from changeflow.sources.log import read_log
+    from tests.conftest import tables
+
+    path = tables("sf0.01") + "/order_log.parquet"
+    recent = read_log(spark, path, since="2026-05-30T00:00:00Z")
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(log_ts" in plan
+    full = read_log(spark, path)
+    assert recent.count() == full.where(F.col("log_ts") >= F.lit("2026-05-30T00:00:00Z").cast("timestamp")).count()
