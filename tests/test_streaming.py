@@ -206,3 +206,14 @@ def test_merge_on_read_mirror_matches_the_rewritten_one(spark, scratch_dir):
     compacted = os.path.join(scratch_dir, "compacted")
     jobs.compact_mirror(spark, os.path.join(scratch_dir, "deltas", "table"), ORDER_COLUMNS, compacted)
     assert sorted((r.id, r.customer_id, r.amount) for r in spark.read.parquet(compacted).collect()) == results["deltas"]
+
+
+def test_wall_clock_refresh_with_a_scan_bound_starts_late(spark, scratch_dir):
+    source, out, chk = (os.path.join(scratch_dir, p) for p in ("source", "out", "chk"))
+    # Made-up records logged long ago: a one-day bound on the wall clock skips them.
+    deliver(spark, source, [(0, "2025-10-28 12:00:00", 1, order("c", 1, 1, 10.0, "2100-01-01T00:00:00Z"))])
+    run(jobs.trailing_total_refresh(spark, source, out, chk, trigger=ONCE, scan_back="1 day"))
+    assert jobs.published_total(spark, out).first().total is None
+    out2, chk2 = os.path.join(scratch_dir, "out2"), os.path.join(scratch_dir, "chk2")
+    run(jobs.trailing_total_refresh(spark, source, out2, chk2, trigger=ONCE))
+    assert jobs.published_total(spark, out2).first().total == 10.0
