@@ -195,3 +195,31 @@ def test_windows_match_spark_window_grouping(spark, size, slide):
     from collections import Counter
 
     assert Counter(map(tuple, ours.collect())) == Counter(map(tuple, theirs.collect()))
+
+
+def test_a_hot_customer_is_spread_over_tasks(spark):
+    # Made-up orders: customer 7 places a third of them, over two days.
+    n = 30_000
+    ids = spark.range(n)
+    t0 = 1_777_593_600  # 2026-05-01T00:00:00Z in epoch seconds
+    inserts = ids.select(
+        F.lit("t").alias("topic"),
+        F.lit(0).alias("log_partition"),
+        F.col("id").alias("log_offset"),
+        F.timestamp_seconds(F.lit(t0) + F.col("id") * 37 % (2 * 86400)).alias("log_ts"),
+        F.col("id"),
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 500).cast("bigint").alias("customer_id"),
+        F.lit(1.0).alias("amount"),
+        F.lit(100).cast("bigint").alias("cents"),
+        F.timestamp_seconds(F.lit(t0) + F.col("id") * 37 % (2 * 86400)).alias("ordered_at"),
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = windows.sliding_totals(inserts, "1 hour", "1 minute")
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+        hot = out.where(F.col("customer_id") == 7).groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert max(sizes) < 0.25 * sum(sizes)
+    # The hot customer's windows land in many tasks, not one.
+    assert len(hot) >= 4
