@@ -217,3 +217,24 @@ def test_wall_clock_refresh_with_a_scan_bound_starts_late(spark, scratch_dir):
     out2, chk2 = os.path.join(scratch_dir, "out2"), os.path.join(scratch_dir, "chk2")
     run(jobs.trailing_total_refresh(spark, source, out2, chk2, trigger=ONCE))
     assert jobs.published_total(spark, out2).first().total == 10.0
+
+
+def test_stream_update_messages_match_the_replayed_updates(spark, scratch_dir):
+    source, out, chk = (os.path.join(scratch_dir, p) for p in ("source", "out", "chk"))
+    for rows in LATE_DELIVERIES:
+        deliver(spark, source, rows)
+        run(jobs.spend_windows_stream(spark, source, out, chk, trigger=ONCE))
+    published = jobs.window_update_messages(spark, out).collect()
+    by_batch = {}
+    for r in published:
+        by_batch.setdefault(r.batch_id, set()).add((r.window_start.strftime("%H:%M"), r.total))
+    streamed = [by_batch[b] for b in sorted(by_batch)]
+    frames = [
+        records.inserted_orders(log_frame(spark, rows)).withColumn("batch", F.lit(k).cast("bigint"))
+        for k, rows in enumerate(LATE_DELIVERIES)
+    ]
+    batched = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    replay = {}
+    for r in windows.window_updates(batched).collect():
+        replay.setdefault(r.batch_hour, set()).add((r.window_start.strftime("%H:%M"), r.total))
+    assert streamed == [replay[b] for b in sorted(replay)]
