@@ -238,3 +238,13 @@ def test_stream_update_messages_match_the_replayed_updates(spark, scratch_dir):
     for r in windows.window_updates(batched).collect():
         replay.setdefault(r.batch_hour, set()).add((r.window_start.strftime("%H:%M"), r.total))
     assert streamed == [replay[b] for b in sorted(replay)]
+
+
+def test_window_stream_runs_on_the_rocksdb_state_store(spark, scratch_dir):
+    source, out, chk = (os.path.join(scratch_dir, p) for p in ("source", "out", "chk"))
+    for rows in LATE_DELIVERIES:
+        deliver(spark, source, rows)
+        run(jobs.spend_windows_stream(spark, source, out, chk, trigger=ONCE, state_store="rocksdb"))
+    got = {(r.window_start.strftime("%H:%M"), r.total) for r in jobs.latest_window_totals(spark, out).collect()}
+    assert ("12:15", 5.0) in got and ("12:05", 7.0) not in got and len(got) == 25
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") != jobs.ROCKSDB_PROVIDER
