@@ -248,3 +248,17 @@ def test_window_stream_runs_on_the_rocksdb_state_store(spark, scratch_dir):
     got = {(r.window_start.strftime("%H:%M"), r.total) for r in jobs.latest_window_totals(spark, out).collect()}
     assert ("12:15", 5.0) in got and ("12:05", 7.0) not in got and len(got) == 25
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") != jobs.ROCKSDB_PROVIDER
+
+
+def test_window_stream_reads_configured_field_names(spark, scratch_dir):
+    from changeflow.functions.envelope import FieldNames
+    from tests.builders import envelope
+
+    source, out, chk = (os.path.join(scratch_dir, p) for p in ("source", "out", "chk"))
+    # A made-up feed whose order image names its fields differently.
+    after = {"id": 1, "cliente_id": 9, "valor_total": 12.5, "data_pedido": "2025-10-30T12:00:00Z"}
+    deliver(spark, source, [(0, "2025-10-30 12:00:01", 1, envelope("c", after))])
+    names = FieldNames({"customer_id": "cliente_id", "amount": "valor_total", "ordered_at": "data_pedido"})
+    run(jobs.spend_windows_stream(spark, source, out, chk, trigger=ONCE, names=names))
+    got = {(r.customer_id, r.total) for r in jobs.latest_window_totals(spark, out).collect()}
+    assert got == {(9, 12.5)}
