@@ -211,7 +211,7 @@ def _linked(documents: DataFrame, classes: DataFrame, pairs: DataFrame, size: in
 
 
 def near_documents(documents: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
-    """Replace `text` by `n_shingles` and `component_id`, the least doc_id reachable by links.
+    """Replace `text` by `n_shingles`, `component_id`, the least doc_id reachable by links, and `component`, its own name.
 
     Two documents link when 100 times the shingles they share reach `percent` times those that either has.
     Words are separated by white space, A-Z count as lower case; a text with fewer than `size` words is one
@@ -222,7 +222,7 @@ def near_documents(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
     with one partner each; what then still lies in different components is compared pair by pair where the number of shared entries allows a
     link. Rows keep their other columns, but those with the names of the results are replaced.
     """
-    kept = without(documents, ["n_shingles", "component_id", "node", "slice", "counts", "row"])
+    kept = without(documents, ["n_shingles", "component_id", "component", "node", "slice", "counts", "row"])
     keyed = kept.withColumn("row", row_key("doc_id", "text"))
     others = [c for c in keyed.columns if c != "text"]
     schema = ", ".join(f"`{c}` {keyed.schema[c].dataType.simpleString()}" for c in others)
@@ -247,11 +247,24 @@ def near_documents(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
 
     graph = classes.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = graph.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    known = graph.join(first, "component").select("node", "component_id")
+    known = graph.join(first, "component").select("node", "component_id", "component")
     return rows.join(known, "node", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")).select(
-        *[c for c in others if c != "row"], "n_shingles", "component_id")
+        *[c for c in others if c != "row"], "n_shingles", "component_id", "component")
+
+
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """`documents` with one row of each group of near duplicates, that of the least doc_id; rows without words all stay."""
+    key = row_key("doc_id", "text").alias("key")
+    marked = saved(near_documents(documents.select("doc_id", "text", key)).select("doc_id", "key", "component"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    chosen = marked.where("component is not null").groupBy("component").agg(F.min(order)["key"].alias("key")).select("key")
+    times = marked.where("component is not null").join(chosen, "key").groupBy("key").agg(F.count("*").alias("times"))
+    silent = marked.where("component is null").select("key", F.lit(1).cast("long").alias("times")).distinct()
+    keys = saved(times.unionByName(silent))
+    kept = documents.select(F.struct(*documents.columns).alias("whole"), key).join(if_small(keys), "key")
+    return kept.where("times = 1").unionByName(kept.where("times > 1").dropDuplicates(["key"])).select("whole.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
-    return near_documents(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return near_documents(read_table(spark, tables, "documents").select("doc_id", "text")).drop("component")
