@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,7 +54,7 @@ def _measure(size: int, others: list[str]):
             k = SKETCH // SLICE
             yield pa.RecordBatch.from_pydict({c: pa.nulls(k, schema.field(c).type) for c in others} | {
                 "n_shingles": pa.nulls(k, pa.int64()), "node": pa.nulls(k, pa.int64()), "slice": pa.array(range(k), pa.int32()),
-                "counts": pa.array([c.tobytes() for c in counts.reshape(k, SLICE)], pa.binary())})
+                "counts": pa.array([zlib.compress(c, 1) for c in counts.reshape(k, SLICE)], pa.binary())})
 
     return run
 
@@ -68,7 +69,7 @@ def _frequent(rows: DataFrame) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                total[k] = total.get(k, 0) + np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64)
+                total[k] = total.get(k, 0) + np.frombuffer(zlib.decompress(counts.as_buffer()), np.int32).astype(np.int64)
         yield pa.RecordBatch.from_pydict({"slice": pa.array(list(total), pa.int32()), "counts": pa.array([v.tobytes() for v in total.values()], pa.binary())})
 
     load = np.zeros(SKETCH, np.int64)
@@ -195,7 +196,7 @@ def _linked(documents: DataFrame, classes: DataFrame, pairs: DataFrame, size: in
                     [values[s:e].tobytes() for s, e in zip(begin[:-1], begin[1:])], pa.binary())})
 
     texts = documents.select("text", row_key("doc_id", "text").alias("row")).join(if_small(chosen), "row").select("node", "text")
-    found = saved(texts.mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"]))
+    found = texts.mapInArrow(sets, "node long, shingles binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,7 +220,7 @@ def near_documents(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
 
     Equal shingle sets are one node from the start. Others are indexed under prefixes of
     their shingles (see `_signatures`), so every link shares an index entry. Entries are first compared
-    with one partner each; what then still lies in different components is compared pair by pair where the number of shared entries allows a
+    with the one partner that shares most of them; what then still lies in different components is compared pair by pair where the number of shared entries allows a
     link. Rows keep their other columns, but those with the names of the results are replaced.
     """
     kept = without(documents, ["n_shingles", "component_id", "component", "node", "slice", "counts", "row"])
@@ -233,7 +234,8 @@ def near_documents(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
     entries = documents.select("text").mapInArrow(_index(size, percent, _frequent(measured)), "signature long, node long, n int, singles int")
     entries = saved(entries.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(_shared, "signature long, node long, n int, singles int"))
     star = entries.join(entries.groupBy("signature").agg(F.min("node").alias("b")), "signature").where("node <> b")
-    best = star.groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("shared")).groupBy("a").agg(F.max_by("b", "shared").alias("b"))
+    likely = star.groupBy(F.col("node").alias("a"), "b", "singles").agg(F.count("*").alias("shared")).where("3 * shared >= singles")
+    best = likely.groupBy("a").agg(F.max_by("b", "shared").alias("b"))
     links = _linked(documents, classes, best, size, percent)
 
     parts = components(links)
