@@ -16,7 +16,7 @@ from changeflow.llm.shared import if_small, row_key, saved, without
 from changeflow.sources.tables import read_table
 
 #: Counters of the shingle sketch and how many of them travel in one row.
-SKETCH, SLICE = 1 << 20, 1 << 14
+SKETCH, SLICE = 1 << 21, 1 << 14
 
 
 def _sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +76,7 @@ def _frequent(rows: DataFrame) -> np.ndarray:
     for k, counts in rows.where("slice is not null").select("slice", "counts").repartition("slice").mapInArrow(add, "slice int, counts binary").collect():
         load[k * SLICE : (k + 1) * SLICE] += np.frombuffer(counts, np.int64)
     usual = np.median(load)
-    return load > usual + 6 * np.sqrt(usual) + 20
+    return load > usual + 2 * np.sqrt(usual) + 2
 
 
 def _signatures(values: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
@@ -157,21 +157,26 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.take(pa.array(at[np.append(same, False) | np.insert(same, 0, False)]))
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of entries of one signature that belong to different components."""
-    for batch in _whole_runs(batches):
-        signature, part = batch.column(0).to_numpy(), batch.column("component").to_numpy()
-        node, n, singles = (batch.column(c).to_numpy() for c in ("node", "n", "singles"))
-        for rows in np.split(np.arange(len(node)), np.flatnonzero(np.diff(signature)) + 1):
-            rows = rows[np.argsort(part[rows], kind="stable")]
-            ends = np.searchsorted(part[rows], part[rows], "right")
-            for i in range(len(rows)):
-                a, b = rows[i], rows[ends[i] :]
-                if len(b):
-                    first = node[a] < node[b]
-                    yield pa.RecordBatch.from_pydict({
-                        "a": np.where(first, node[a], node[b]), "b": np.where(first, node[b], node[a]), "n_a": np.where(first, n[a], n[b]),
-                        "n_b": np.where(first, n[b], n[a]), "singles_a": np.where(first, singles[a], singles[b]), "singles_b": np.where(first, singles[b], singles[a])})
+def _pairs(percent: int):
+    """Pairs of entries of one signature that belong to different components and whose sizes allow a link."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_runs(batches):
+            signature = batch.column(0).to_numpy()
+            part, node, n, singles = (batch.column(c).to_numpy() for c in ("component", "node", "n", "singles"))
+            ends = np.append(np.flatnonzero(np.diff(signature)) + 1, len(node))
+            end = np.repeat(ends, np.diff(ends, prepend=0))
+            here = np.arange(len(node))
+            for step in range(1, int((end - here).max(initial=0))):
+                here = here[here + step < end[here]]
+                there = here + step
+                fits = (part[here] != part[there]) & (np.minimum(n[here], n[there]) * 100 >= np.maximum(n[here], n[there]) * percent)
+                a, b = here[fits], there[fits]
+                if len(a):
+                    low, high = np.where(node[a] < node[b], a, b), np.where(node[a] < node[b], b, a)
+                    yield pa.RecordBatch.from_pydict({"a": node[low], "b": node[high], "n_a": n[low], "n_b": n[high], "singles_a": singles[low], "singles_b": singles[high]})
+
+    return run
 
 
 def _possible(percent: int) -> Column:
@@ -243,7 +248,7 @@ def near_documents(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
     mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("signature")
     across = placed.join(mixed, "signature").select("signature", "node", "n", "singles", "component")
     pairs = across.repartition("signature").sortWithinPartitions("signature").mapInArrow(
-        _pairs, "a long, b long, n_a int, n_b int, singles_a int, singles_b int")
+        _pairs(percent), "a long, b long, n_a int, n_b int, singles_a int, singles_b int")
     pairs = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("shared")).where(_possible(percent))
     links = links.unionByName(_linked(documents, classes, pairs, size, percent))
 
