@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +68,18 @@ def envelope_schema(
     )
 
 
+def strict_json(text: Column, schema: T.StructType) -> Column:
+    """Parse a text that is one JSON object and nothing else; anything else gives null.
+
+    Spark's parser takes single quotes and ignores what follows an object. Read as the
+    only element of an array, the text has to end where its object ends.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options)
+    one = F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 1, F.get(p, F.lit(0))))
+    return F.when(F.is_valid_utf8(text) & text.rlike(r"\}\s*$"), F.get(one, F.lit(0)))
+
+
 def decode_envelope(
     records: DataFrame,
     fields: dict[str, T.DataType],
@@ -91,7 +103,7 @@ def decode_envelope(
     """
     schema = envelope_schema(fields, names, key)
     text = F.col(value_col).cast("string")
-    parsed = F.when(F.is_valid_utf8(text), F.from_json(text, schema))
+    parsed = strict_json(text, schema)
     exploded = records.select(
         *keep, F.inline_outer(F.array(F.struct(parsed.alias("env"))))
     )

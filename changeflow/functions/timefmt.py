@@ -27,6 +27,8 @@ def iso_instant(text: Column, strict: bool = False) -> Column:
     query instead.
     """
     shaped = text.rlike(ISO_INSTANT_PATTERN)
+    # Spark's parser wants seconds; ISO-8601 lets them be left out.
+    text = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")
     if strict:
         return F.when(text.isNull(), F.lit(None).cast("timestamp")).otherwise(
             F.when(shaped, F.to_timestamp(text)).otherwise(

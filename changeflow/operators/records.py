@@ -18,6 +18,7 @@ from changeflow.functions.envelope import (
     ORDER_FIELDS,
     FieldNames,
     decode_envelope,
+    strict_json,
 )
 from changeflow.functions.money import cents
 from changeflow.functions.timefmt import iso_instant
@@ -190,20 +191,15 @@ def classify_order_records(records: DataFrame) -> DataFrame:
                 ),
             ),
             T.StructField("op", T.StringType()),
-            T.StructField("_corrupt_record", T.StringType()),
         ]
     )
     typed = T.StructType(
         [T.StructField("after", T.StructType([T.StructField("amount", T.DoubleType())]))]
     )
     text = F.col("msg_value").cast("string")
-    utf8 = F.is_valid_utf8(text)
-    checks = F.struct(
-        F.when(utf8, F.from_json(text, raw, {"columnNameOfCorruptRecord": "_corrupt_record"})).alias("j"),
-        F.when(utf8, F.from_json(text, typed)).alias("t"),
-    )
+    checks = F.struct(strict_json(text, raw).alias("j"), strict_json(text, typed).alias("t"))
     both = records.select("*", F.inline_outer(F.array(F.struct(checks.alias("chk")))))
-    is_object = F.col("chk.j").isNotNull() & F.col("chk.j._corrupt_record").isNull()
+    is_object = F.col("chk.j").isNotNull()
     image_op = F.col("chk.j.op").isin("c", "r", "u")
     raw_time = F.col("chk.j.after.ordered_at")
     raw_amount = F.col("chk.j.after.amount")

@@ -49,7 +49,7 @@ def _customers(spark: SparkSession, tables: str) -> DataFrame:
 # --- decoding and validation ------------------------------------------------
 
 
-def write_change_table(spark: SparkSession, tables: str, out: str, files_per_day: int = 16) -> None:
+def write_change_table(spark: SparkSession, tables: str, out: str) -> None:
     """Decode the order log once into a narrow typed table, partitioned by log day.
 
     Every record keeps its coordinates, op and typed after-fields (cents
@@ -57,14 +57,13 @@ def write_change_table(spark: SparkSession, tables: str, out: str, files_per_day
     often can read this table with :func:`read_change_table` instead of
     re-parsing every payload: the insert stream is then a column-pruned,
     partition-pruned parquet scan.  Appending a new day's partition keeps it
-    current.  Each UTC log day is spread over ``files_per_day`` tasks (by a
-    hash of the record offset), so a busy day is not written by one task.
+    current.  Spark sizes the write: small days share a task and a busy day
+    is split over several.
     """
     changes = records.order_changes(order_log(spark, tables), dedupe=True)
-    bucket = F.pmod(F.xxhash64("topic", "log_partition", "log_offset"), F.lit(files_per_day))
     (
         changes.withColumn("log_day", utc_day(F.col("log_ts")))
-        .repartition("log_day", bucket)
+        .hint("rebalance", "log_day")
         .write.mode("overwrite")
         .partitionBy("log_day")
         .parquet(out)

@@ -69,9 +69,14 @@ def read_log(
     end: str = "latest",
     options: dict[str, str] | None = None,
     since: str | None = None,
+    spread: bool = True,
 ) -> DataFrame:
     """Bounded scan of every retained record between ``start`` and ``end``.
 
+    A parquet row group is read by one task, and exported logs often are one large row
+    group. With ``spread`` parquet records are dealt over the cluster by their coordinates before
+    they are decoded, which later de-duplication needs anyway; pass False for a log of many row groups.
+
     ``since`` (an ISO-8601 instant) skips records logged before it: Kafka
     starts each partition at that log time (``startingTimestamp``); on
     parquet the bound becomes a pushed-down filter on ``log_ts``.
@@ -93,27 +98,10 @@ def read_log(
         records = spark.read.schema(LOG_SCHEMA).parquet(location)
         if since is not None:
             records = records.where(F.col("log_ts") >= F.lit(since).cast("timestamp"))
-        return spread(records)
+        return records.repartition("topic", "log_partition", "log_offset") if spread else records
     raise ValueError(f"unknown log backend {backend!r}")
 
 
-def spread(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Hash-partition a scan by record coordinates when it has too few splits.
-
-    A parquet row group is read by one task, so a log exported as one large
-    row group would be decoded on a single core.  When the scan has fewer
-    partitions than the cluster's default parallelism, the records are
-    spread by (topic, partition, offset): the decode then runs on every
-    core, and later de-duplication on those coordinates needs no shuffle of
-    its own.  A log stored as many row groups is left as it is.
-    """
-    spark = records.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= want:
-        return records
-    return records.repartition(want, "topic", "log_partition", "log_offset")
-
-
 def read_log_stream(
     spark: SparkSession,
     location: str,
@@ -195,16 +183,20 @@ def append_log(
     out = messages.select(
         F.col("msg_key").cast("string"),
         F.col("msg_value").cast("string"),
-        (F.lit(batch_id).cast("bigint") * F.lit(1 << 40) + F.monotonically_increasing_id()).alias(
-            "log_offset"
-        ),
+        F.monotonically_increasing_id().alias("log_offset"),
     )
     out.write.mode("overwrite").parquet(f"{location.rstrip('/')}/batch_id={batch_id}")
 
 
 def read_messages(spark: SparkSession, location: str) -> DataFrame:
-    """Read an output log written by :func:`append_log` or :func:`write_log_stream`."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(location)
+    """Read an output log written by :func:`append_log` or :func:`write_log_stream`.
+
+    ``log_offset`` rises with the batch and, inside a batch, with the row number
+    that was written; as a wide decimal it has room for both whatever the number of
+    batches and partitions.
+    """
+    position = F.col("batch_id").cast("decimal(19,0)") * F.lit(1 << 62).cast("decimal(19,0)") + F.col("log_offset")
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(location).withColumn("log_offset", position.cast("decimal(38,0)"))
 
 
 def write_log_stream(

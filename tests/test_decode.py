@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from changeflow.operators.records import decode_order_changes, quarantine_order_records
 from changeflow.functions.envelope import FieldNames
 from changeflow.operators import records
 from tests.builders import envelope, log_frame, order
@@ -143,3 +144,17 @@ def test_log_reads_from_an_instant_with_a_pushed_filter(spark):
     assert "GreaterThanOrEqual(log_ts" in plan
     full = read_log(spark, path)
     assert recent.count() == full.where(F.col("log_ts") >= F.lit("2026-05-30T00:00:00Z").cast("timestamp")).count()
+
+
+def test_only_one_whole_json_object_is_decoded(spark):
+    # Made-up payloads: one is right, the others are damaged in ways a lenient parser accepts.
+    image = '{"after":{"id":1,"amount":%s,"ordered_at":"%s"},"op":"c"}'
+    good, short = image % ("2.5", "2026-05-01T00:00:00Z"), image % ("2.5", "2026-05-01T02:30+02:00")
+    damaged = [good.replace('"', "'"), good + " x", good + good, good + "," + good, good + "]", image % ("NaN", "2026-05-01T00:00:00Z"), "NaN", "null", ""]
+    texts = [good, short, image % ('"NaN"', "2026-05-01T00:00:00Z"), *damaged]
+    log = spark.createDataFrame([(b"k", t.encode(), "t", 0, i, None, 0) for i, t in enumerate(texts)],
+                                "msg_key binary, msg_value binary, topic string, log_partition int, log_offset bigint, log_ts timestamp, ts_kind int")
+    decoded = {r.log_offset: (r.op, r.amount, r.at) for r in decode_order_changes(log).select("log_offset", "op", "amount", F.unix_seconds("ordered_at").alias("at")).collect()}
+    assert decoded == {0: ("c", 2.5, 1777593600), 1: ("c", 2.5, 1777595400), 2: ("c", None, 1777593600), **{i: (None, None, None) for i in range(3, len(texts))}}
+    reasons = {r.log_offset: r.reason for r in quarantine_order_records(log).collect()}
+    assert reasons == {2: "bad_amount", **{i: "not_json" for i in range(3, len(texts))}}

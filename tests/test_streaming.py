@@ -6,7 +6,7 @@ import time
 from pyspark.sql import functions as F
 
 from changeflow.operators import records, windows
-from changeflow.sources.log import read_messages
+from changeflow.sources.log import append_log, read_messages
 from changeflow.streaming import jobs
 from changeflow.streaming import tables as vt
 from tests.builders import log_frame, order
@@ -83,9 +83,9 @@ def test_copies_in_different_batches_count_once(spark, scratch_dir):
     a = (0, "2025-10-30 12:00:00", 1, order("c", 1, 1, 10.0, "2025-10-30T12:00:00Z"))
     b = (1, "2025-10-30 12:00:01", 2, order("c", 2, 1, 5.0, "2025-10-30T12:00:01Z"))
     deliver(spark, source, [a])
-    run(jobs.daily_sales_upsert_stream(spark, source, table, chk, trigger=ONCE))
+    run(jobs.daily_sales_upsert_stream(spark, source, table, chk, trigger=ONCE, dedupe=True))
     deliver(spark, source, [a, b])
-    run(jobs.daily_sales_upsert_stream(spark, source, table, chk, trigger=ONCE))
+    run(jobs.daily_sales_upsert_stream(spark, source, table, chk, trigger=ONCE, dedupe=True))
     [r] = jobs.read_daily_summary(spark, table).collect()
     assert (r.total_sales, r.order_count) == (15.0, 2)
 
@@ -147,7 +147,7 @@ def test_keyed_window_updates_compact_to_the_latest_total(spark, scratch_dir):
     assert compact(as_log).count() == jobs.latest_window_totals(spark, out).count() == 20
 
 
-def test_refresh_with_a_scan_bound_reads_recent_records_only(spark, scratch_dir):
+def test_refresh_counts_future_orders_logged_long_ago(spark, scratch_dir):
     from changeflow.plans.streams import log_replay_clock
 
     source, out, chk = (os.path.join(scratch_dir, p) for p in ("source", "out", "chk"))
@@ -155,8 +155,8 @@ def test_refresh_with_a_scan_bound_reads_recent_records_only(spark, scratch_dir)
         (0, "2025-10-28 12:00:00", 1, order("c", 1, 1, 10.0, "2025-10-30T12:20:00Z")),
         (1, "2025-10-30 12:25:00", 2, order("c", 2, 1, 5.0, "2025-10-30T12:24:00Z")),
     ])
-    run(jobs.trailing_total_refresh(spark, source, out, chk, clock=log_replay_clock, trigger=ONCE, scan_back="1 day"))
-    assert jobs.published_total(spark, out).first().total == 5.0
+    run(jobs.trailing_total_refresh(spark, source, out, chk, clock=log_replay_clock, trigger=ONCE))
+    assert jobs.published_total(spark, out).first().total == 15.0
 
 
 def test_late_record_side_table_matches_the_replay(spark, scratch_dir):
@@ -208,15 +208,34 @@ def test_merge_on_read_mirror_matches_the_rewritten_one(spark, scratch_dir):
     assert sorted((r.id, r.customer_id, r.amount) for r in spark.read.parquet(compacted).collect()) == results["deltas"]
 
 
-def test_wall_clock_refresh_with_a_scan_bound_starts_late(spark, scratch_dir):
+def test_wall_clock_refresh_reads_the_whole_log(spark, scratch_dir):
     source, out, chk = (os.path.join(scratch_dir, p) for p in ("source", "out", "chk"))
-    # Made-up records logged long ago: a one-day bound on the wall clock skips them.
+    # A made-up order dated far ahead and logged long ago still counts.
     deliver(spark, source, [(0, "2025-10-28 12:00:00", 1, order("c", 1, 1, 10.0, "2100-01-01T00:00:00Z"))])
-    run(jobs.trailing_total_refresh(spark, source, out, chk, trigger=ONCE, scan_back="1 day"))
-    assert jobs.published_total(spark, out).first().total is None
-    out2, chk2 = os.path.join(scratch_dir, "out2"), os.path.join(scratch_dir, "chk2")
-    run(jobs.trailing_total_refresh(spark, source, out2, chk2, trigger=ONCE))
-    assert jobs.published_total(spark, out2).first().total == 10.0
+    run(jobs.trailing_total_refresh(spark, source, out, chk, trigger=ONCE))
+    assert jobs.published_total(spark, out).first().total == 10.0
+
+
+def test_output_positions_rise_over_many_partitions_and_batches(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "out")
+    for batch in (0, 1, 1 << 33):
+        messages = spark.range(600).repartition(200).select(F.lit("k").alias("msg_key"), F.lit(str(batch)).alias("msg_value"))
+        append_log(messages, out, batch)
+    seen = read_messages(spark, out)
+    assert seen.select("log_offset").distinct().count() == 1800
+    spans = {r.batch_id: (r.low, r.high) for r in seen.groupBy("batch_id").agg(F.min("log_offset").alias("low"), F.max("log_offset").alias("high")).collect()}
+    assert spans[0][1] < spans[1][0] and spans[1][1] < spans[1 << 33][0]
+
+
+def test_state_of_closed_windows_is_released(spark, scratch_dir):
+    source, out, chk = (os.path.join(scratch_dir, p) for p in ("source", "out", "chk"))
+    states = []
+    for day in range(1, 5):
+        deliver(spark, source, [(100 * day + i, f"2025-11-0{day} 12:00:00", 100 * day + i, order("c", 100 * day + i, 1, 1.0, f"2025-11-0{day}T12:00:00Z")) for i in range(50)])
+        query = jobs.spend_windows_stream(spark, source, out, chk, trigger=ONCE)
+        run(query)
+        states.append(sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"]))
+    assert max(states) == states[0] == 10
 
 
 def test_stream_update_messages_match_the_replayed_updates(spark, scratch_dir):
