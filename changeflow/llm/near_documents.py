@@ -147,14 +147,17 @@ def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Entries whose signature several sets have, once for each set."""
+    """Entries whose signature several sets have, once for each set, with the number of these sets."""
     for batch in _whole_runs(batches):
         signature, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         new = np.ones(len(node), bool)
         new[1:] = (signature[1:] != signature[:-1]) | (node[1:] != node[:-1])
         at = np.flatnonzero(new)
         same = signature[at][1:] == signature[at][:-1]
-        yield batch.take(pa.array(at[np.append(same, False) | np.insert(same, 0, False)]))
+        keep = np.append(same, False) | np.insert(same, 0, False)
+        heads = np.append(np.flatnonzero(np.insert(~same, 0, True)), len(at))
+        sizes = np.repeat(np.diff(heads), np.diff(heads)).astype(np.int32)
+        yield batch.take(pa.array(at[keep])).append_column("sets", pa.array(sizes[keep]))
 
 
 def _pairs(percent: int):
@@ -237,8 +240,11 @@ def near_documents(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
     classes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.min("row").alias("row"))
 
     entries = documents.select("text").mapInArrow(_index(size, percent, _frequent(measured)), "signature long, node long, n int, singles int")
-    entries = saved(entries.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(_shared, "signature long, node long, n int, singles int"))
-    star = entries.join(entries.groupBy("signature").agg(F.min("node").alias("b")), "signature").where("node <> b")
+    entries = saved(entries.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(_shared, "signature long, node long, n int, singles int, sets int"))
+    # The original of a group of copies shares most with the others, so it is the partner that links them.
+    central = entries.groupBy("node").agg(F.sum("sets").alias("weight"))
+    hubs = entries.select("signature", "node").join(central, "node").groupBy("signature").agg(F.max(F.struct("weight", "node"))["node"].alias("b"))
+    star = entries.join(hubs, "signature").where("node <> b")
     likely = star.groupBy(F.col("node").alias("a"), "b", "singles").agg(F.count("*").alias("shared")).where("3 * shared >= singles")
     best = likely.groupBy("a").agg(F.max_by("b", "shared").alias("b"))
     links = _linked(documents, classes, best, size, percent)
