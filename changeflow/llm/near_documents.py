@@ -17,6 +17,8 @@ from changeflow.sources.tables import read_table
 
 #: Counters of the shingle sketch and how many of them travel in one row.
 SKETCH, SLICE = 1 << 21, 1 << 14
+#: Bits of the parity map of a set; more bits tell longer sets apart before they are compared.
+PARITY_BITS = 1024
 
 
 def _sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -36,8 +38,20 @@ def _names(values: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return mix(sums[begin[1:]] - sums[begin[:-1]] + np.diff(begin).astype(np.uint64)).view(np.int64)
 
 
+def _parities(values: np.ndarray, begin: np.ndarray) -> pa.Array:
+    """For each set, which of its hash buckets hold an odd number of shingles, as packed bits.
+
+    Two sets differ in at least as many shingles as these maps differ in bits.
+    """
+    row = np.repeat(np.arange(len(begin) - 1), np.diff(begin))
+    bit = (mix(values) % np.uint64(PARITY_BITS)).astype(np.int64)
+    packed = np.zeros((len(begin) - 1) * PARITY_BITS // 8, np.uint8)
+    np.bitwise_xor.at(packed, (row * PARITY_BITS + bit) >> 3, (1 << (bit & 7)).astype(np.uint8))
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(PARITY_BITS // 8), len(begin) - 1, [None, pa.py_buffer(packed)]).cast(pa.binary())
+
+
 def _measure(size: int, others: list[str]):
-    """Rows with set size and name; at the end of a partition, its counts of shingles by hash."""
+    """Rows with set size, name and parity map; at the end of a partition, its counts of shingles by hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, schema = np.zeros(SKETCH, np.int32), None
@@ -48,12 +62,12 @@ def _measure(size: int, others: list[str]):
                 counts += np.bincount((values % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH).astype(np.int32)
                 n, part = np.diff(begin), batch.slice(first, len(offsets) - 1)
                 yield pa.RecordBatch.from_pydict({c: part.column(c) for c in others} | {
-                    "n_shingles": n, "node": pa.array(_names(values, begin), mask=n == 0),
+                    "n_shingles": n, "node": pa.array(_names(values, begin), mask=n == 0), "parity": _parities(values, begin),
                     "slice": pa.nulls(len(n), pa.int32()), "counts": pa.nulls(len(n), pa.binary())})
         if schema is not None:
             k = SKETCH // SLICE
             yield pa.RecordBatch.from_pydict({c: pa.nulls(k, schema.field(c).type) for c in others} | {
-                "n_shingles": pa.nulls(k, pa.int64()), "node": pa.nulls(k, pa.int64()), "slice": pa.array(range(k), pa.int32()),
+                "n_shingles": pa.nulls(k, pa.int64()), "node": pa.nulls(k, pa.int64()), "parity": pa.nulls(k, pa.binary()), "slice": pa.array(range(k), pa.int32()),
                 "counts": pa.array([zlib.compress(c, 1) for c in counts.reshape(k, SLICE)], pa.binary())})
 
     return run
@@ -161,12 +175,17 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pairs(percent: int):
-    """Pairs of entries of one signature that belong to different components and whose sizes allow a link."""
+    """Pairs of entries of one signature that belong to different components and whose sizes and parity maps allow a link.
+
+    Linked sets differ in a bounded number of shingles. Members of a large group of loose copies differ in
+    more, which their maps show, so such a group gives few pairs although all its members share signatures.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_runs(batches):
             signature = batch.column(0).to_numpy()
             part, node, n, singles = (batch.column(c).to_numpy() for c in ("component", "node", "n", "singles"))
+            parity = np.frombuffer(b"".join(batch.column("parity").to_pylist()), np.uint64).reshape(len(node), -1)
             ends = np.append(np.flatnonzero(np.diff(signature)) + 1, len(node))
             end = np.repeat(ends, np.diff(ends, prepend=0))
             here = np.arange(len(node))
@@ -175,6 +194,9 @@ def _pairs(percent: int):
                 there = here + step
                 fits = (part[here] != part[there]) & (np.minimum(n[here], n[there]) * 100 >= np.maximum(n[here], n[there]) * percent)
                 a, b = here[fits], there[fits]
+                differ = np.bitwise_count(parity[a] ^ parity[b]).sum(1, dtype=np.int64)
+                close = differ * (100 + percent) <= (n[a].astype(np.int64) + n[b]) * (100 - percent)
+                a, b = a[close], b[close]
                 if len(a):
                     low, high = np.where(node[a] < node[b], a, b), np.where(node[a] < node[b], b, a)
                     yield pa.RecordBatch.from_pydict({"a": node[low], "b": node[high], "n_a": n[low], "n_b": n[high], "singles_a": singles[low], "singles_b": singles[high]})
@@ -228,15 +250,15 @@ def near_documents(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
 
     Equal shingle sets are one node from the start. Others are indexed under prefixes of
     their shingles (see `_signatures`), so every link shares an index entry. Entries are first compared
-    with the one partner that shares most of them; what then still lies in different components is compared pair by pair where the number of shared entries allows a
-    link. Rows keep their other columns, but those with the names of the results are replaced.
+    with the one partner that shares most of them; what then still lies in different components is compared pair by pair where the parity maps and the number of
+    shared entries allow a link. Rows keep their other columns, but those with the names of the results are replaced.
     """
-    kept = without(documents, ["n_shingles", "component_id", "component", "node", "slice", "counts", "row"])
+    kept = without(documents, ["n_shingles", "component_id", "component", "node", "parity", "slice", "counts", "row"])
     keyed = kept.withColumn("row", row_key("doc_id", "text"))
     others = [c for c in keyed.columns if c != "text"]
     schema = ", ".join(f"`{c}` {keyed.schema[c].dataType.simpleString()}" for c in others)
-    measured = saved(keyed.mapInArrow(_measure(size, others), f"{schema}, n_shingles long, node long, slice int, counts binary"))
-    rows = measured.where("slice is null").drop("slice", "counts")
+    measured = saved(keyed.mapInArrow(_measure(size, others), f"{schema}, n_shingles long, node long, parity binary, slice int, counts binary"))
+    rows = measured.where("slice is null").drop("parity", "slice", "counts")
     classes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.min("row").alias("row"))
 
     entries = documents.select("text").mapInArrow(_index(size, percent, _frequent(measured)), "signature long, node long, n int, singles int")
@@ -252,7 +274,8 @@ def near_documents(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
     parts = components(links)
     placed = entries.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("signature")
-    across = placed.join(mixed, "signature").select("signature", "node", "n", "singles", "component")
+    parities = measured.where("node is not null").select("node", "parity").dropDuplicates(["node"])
+    across = placed.join(mixed, "signature").join(parities, "node").select("signature", "node", "n", "singles", "component", "parity")
     pairs = across.repartition("signature").sortWithinPartitions("signature").mapInArrow(
         _pairs(percent), "a long, b long, n_a int, n_b int, singles_a int, singles_b int")
     pairs = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("shared")).where(_possible(percent))
