@@ -28,6 +28,7 @@ _ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcru
                          "social sponsor sponsored subscribe toolbar widget".split())
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _OPTIONAL_END = frozenset("p li dd dt option tr td th".split())
+_ENDS_PARAGRAPH = _BLOCKS - {"br", "button"}
 
 
 def _names(attributes: str) -> set[str]:
@@ -35,67 +36,90 @@ def _names(attributes: str) -> set[str]:
     return set(re.split(r"[^a-z0-9]+", found))
 
 
-def pieces(html: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """Yield (tag, text, in_article, aside) for each tag (text empty) and each stretch of text (tag empty)."""
+def pieces(html: str) -> Iterator[tuple[str, str, bool, bool, int]]:
+    """Yield (tag, text, in_article, aside, worth) for each tag (text empty) and each stretch of text (tag empty).
+
+    `worth` is what a word counts or how often a tag's cost does. What stands within one text cannot part it, so tags and
+    asides are worth nothing in an article element (`main` if the page has none) and in paragraphs and, on pages
+    that name no article, in elements from their first paragraph or stretch of plain text on. Elsewhere tags and words in asides
+    count against a region, and words in links, as in menus, do not count.
+    """
     html = _HEAD.sub("", html, count=1)
-    stack: list[tuple[str, bool]] = []
+    named = next((m for m in ("article", "main") if re.search(rf"<{m}[\s>]", html, re.I)), None)
+    stack: list[list] = [["", False, False]]
     asides = articles = at = 0
+
+    def stretch(text: str) -> tuple[str, str, bool, bool, int]:
+        top = stack[-1]
+        if asides:
+            return "", text, articles > 0, True, 0 if top[2] else -1
+        link = not top[2] and any(e[0] == "a" for e in stack)
+        if not named and not link and len(text.split()) >= 5:
+            top[2] = True
+        return "", text, articles > 0, False, 0 if link else 1
+
     for m in _PIECE.finditer(html):
         if m.start() > at:
-            yield "", html[at : m.start()], articles > 0, asides > 0
+            yield stretch(html[at : m.start()])
         at = m.end()
         if not m[3]:
             continue
-        tag = m[3].lower()
+        tag, before = m[3].lower(), asides
         if m[2]:
-            if any(t == tag for t, _ in stack):
-                while stack:
-                    t, aside = stack.pop()
+            if any(t == tag for t, _, _ in stack):
+                while True:
+                    t, aside, _ = stack.pop()
                     asides -= aside
                     articles -= t in ("article", "main")
                     if t == tag:
                         break
         elif tag not in _VOID and not m[4].endswith("/"):
-            if tag in _OPTIONAL_END and stack and stack[-1][0] == tag:
+            if tag in _OPTIONAL_END and stack[-1][0] == tag or stack[-1][0] == "p" and tag in _ENDS_PARAGRAPH:
                 asides -= stack.pop()[1]
             aside = tag in _ASIDE or tag == "header" and not articles or bool(m[4].strip() and _names(m[4]) & _ASIDE_NAMES)
-            stack.append((tag, aside))
             asides += aside
             articles += tag in ("article", "main")
-        yield tag, "", articles > 0, asides > 0
+            parent = stack[-1]
+            if tag == "p" and not asides and not named:
+                parent[2] = True
+            inherited = parent[2] and (aside or parent[0] not in ("", "html", "body") or tag not in ("div", "section"))
+            stack.append([tag, aside, inherited or not asides and tag in ("p", named)])
+            yield tag, "", articles > 0, asides > 0, -(not parent[2])
+            continue
+        yield tag, "", articles > 0, max(before, asides) > 0, -(not stack[-1][2])
     if at < len(html):
-        yield "", html[at:], articles > 0, asides > 0
+        yield stretch(html[at:])
 
 
 def learn_weights(pages: DataFrame, sample: int = 2000) -> dict[str, float]:
     """What each tag costs, from at most `sample` pages whose own markup names the article.
 
     A tag costs as many words as stand on average around it outside articles for each time it stands inside one,
-    so that a tag of menus and footers breaks a region and a paragraph's hardly does.
+    so that a tag of the page's frame breaks a region and a paragraph's hardly does. Tags in menus, adverts and other asides teach nothing:
+    articles have links and lists too.
     """
     marked = pages.select("html").where(F.lower("html").rlike("<(article|main)[ >]"))
     inside, outside = Counter(), Counter()
     for row in marked.limit(sample).toLocalIterator():
-        for tag, _, in_article, aside in pieces(row[0]):
-            if tag:
-                (inside if in_article and not aside else outside)[tag] += 1
+        for tag, _, in_article, aside, _ in pieces(row[0]):
+            if tag and not aside:
+                (inside if in_article else outside)[tag] += 1
     return {t: 0.2 + 20.0 * outside[t] / (outside[t] + 20 * inside[t]) for t in inside | outside}
 
 
 def main_text(html: str, weights: dict[str, float], default: float = 2.0) -> str:
-    """The text of the best region: words count 1, tags cost their weight, words in asides cost 1.
+    """The text of the best region: words count 1, tags cost their weight and words in asides 1, but nothing within an article.
 
     One scan keeps the best sum that ends here. Stretches of asides inside the region are left out.
     """
     parts, best, total, begin, region = [], 0.0, 0.0, 0, (0, 0)
-    for tag, text, _, aside in pieces(html):
+    for tag, text, _, aside, worth in pieces(html):
         if tag:
-            total -= weights.get(tag, default)
+            total += worth * weights.get(tag, default)
             if tag in _BLOCKS:
                 parts.append(" ")
         else:
-            count = len(text.split())
-            total += -count if aside else count
+            total += worth * len(text.split())
             parts.append("" if aside else unescape(text))
         if total <= 0:
             total, begin = 0.0, len(parts)

@@ -114,3 +114,20 @@ def test_main_text_of_pages(spark):
     got = {r.page_id: (r.text, r.n_chars) for r in with_main_text(spark.createDataFrame(rows, "page_id long, html string, url string, n_chars int")).collect()}
     wanted = f"Title {words} &é more text last one"
     assert got == {**{i: (wanted, len(wanted)) for i in range(5)}, 9: ("", 0), 10: ("", 0), 11: ("", 0)}
+
+
+def test_articles_with_links_lists_tables_and_adverts_stay_whole(spark):
+    """Pages made up for the test; links and list items stand in menus otherwise."""
+    menu = "<ul>" + "<li><a href='/'>Menu</a></li>" * 6 + "</ul>"
+    words = [made_up("en", i, 12) for i in range(6)]
+    body = (f"<h1>Title</h1><p>{words[0]} <a href='/x'>linked</a> words</p><ul><li>one</li><li><a href='/y'>two</a></li></ul><p>{words[1]}</p>"
+            f"<div class='advert'><p>{made_up('de', 1, 300)}</p>{menu}</div><p>{words[2]}</p><table><tr><td>1<td></td><td>2</td></tr></table>"
+            f"<p>{words[3]}</p><aside>{menu}</aside><p>see <a href='/z'>here</a></p>")
+    wanted = f"Title {words[0]} linked words one two {words[1]} {words[2]} 1 2 {words[3]} see here"
+    frame = f"<html><body><p>Skip</p><nav>{menu}</nav>%s<footer>{menu}</footer></body></html>"
+    plain = frame % f"<article><h1>Plain</h1><p>{words[4]}</p><p>{words[5]}</p></article>"
+    rows = [(i, plain) for i in range(30)] + [(100 + i, frame % f"<{e}>{body}</{e}>") for i, e in enumerate(("article", "main"))]
+    rows += [(102, frame.replace("<p>Skip</p>", "") % f"<div>{menu}</div><div id='text'>{body}</div><div>{menu}</div>"),
+             (103, f"<body>{body}<div>{menu}</div></body>")]
+    got = {r.page_id: r.text for r in with_main_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
+    assert got == {**{i: f"Plain {words[4]} {words[5]}" for i in range(30)}, **dict.fromkeys(range(100, 104), wanted)}
