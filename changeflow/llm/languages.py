@@ -185,6 +185,12 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def with_known_language(documents: DataFrame) -> DataFrame:
-    """`documents` whose language can be told; those without text or letters go."""
+    """`documents` with letters in their text; those without a `lang` get the predicted one.
+
+    If no document has a label to learn from, `lang` stays null.
+    """
+    lettered = documents.where(F.col("text").rlike(r"\p{L}"))
     model = train_languages(documents)
-    return with_language(documents, model).where("lang_pred <> 'und'").select(*documents.columns)
+    if model is None:
+        return lettered
+    return with_language(lettered, model).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*documents.columns)

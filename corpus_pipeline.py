@@ -18,7 +18,7 @@ from changeflow.sources.tables import read_table, run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
+    """Drop documents without letters and name the language of those without a label."""
     return with_known_language(docs)
 
 

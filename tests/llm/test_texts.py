@@ -6,9 +6,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from changeflow.llm.languages import train_languages, with_language
+from changeflow.llm.languages import train_languages, with_known_language, with_language
 from changeflow.llm.licences import licence_notices
 from changeflow.llm.packing import packed, packing_plan, token_pieces
 from changeflow.llm.quality import resampled
@@ -96,6 +97,14 @@ def test_languages_of_held_out_texts(spark):
     assert train_languages(known.limit(0)) is None
 
 
+def test_lettered_documents_stay_with_and_without_labels(spark):
+    rows = [(i, made_up(v, i), v if i else None) for v in ("en", "de") for i in range(30)] + [(90, "12 ?!", None), (91, None, "en")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted((r.doc_id, r.lang) for r in with_known_language(documents).collect()) == sorted((i, v) for v in ("en", "de") for i in range(30))
+    unlabelled = with_known_language(documents.withColumn("lang", F.lit(None).cast("string"))).collect()
+    assert len(unlabelled) == 60 and all(r.lang is None for r in unlabelled)
+
+
 def test_resampling_prefers_the_target(spark):
     rows = [(i, made_up("en" if i % 2 else "de", i), False) for i in range(200)] + [(500, None, False), (501, "", False), (None, "the", False)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, kept boolean")
