@@ -10,7 +10,7 @@ from changeflow.llm.components import components
 from changeflow.llm.decontamination import contained_items, without_items
 from changeflow.llm.embeddings import near_vectors
 from changeflow.llm.near_documents import near_documents, without_near_duplicates
-from changeflow.llm.repeats import without_repeated_passages, without_repeats
+from changeflow.llm.repeats import common_prefixes, suffix_array, without_repeated_passages, without_repeats
 
 
 def prose(seed, n):
@@ -92,6 +92,20 @@ def test_repeats_equal_brute_force(spark):
     assert all(len(r.kept) + sum(s.end - s.start for s in r.spans) == len(data[r.doc_id]) for r in rows)
 
 
+def test_common_prefixes_where_passages_end_inside_segments():
+    draw, length = np.random.default_rng(2), 400
+    passages = [draw.integers(97, 99, 700, np.uint8) for _ in range(6)]
+    segments = [np.concatenate([draw.integers(97, 99, 30, np.uint8), passages[i % 6][: 500 + i], draw.integers(97, 99, 450, np.uint8)]) for i in range(60)]
+    data, sizes = np.concatenate(segments), np.array([len(s) for s in segments])
+    starts = np.cumsum(sizes) - sizes
+    ends = np.repeat(starts + sizes, sizes)
+    before, common = common_prefixes(data, suffix_array(data, ends, length), starts, sizes - length + 1, ends, length)
+    for at in np.concatenate([np.arange(s, s + n - length + 1) for s, n in zip(starts, sizes)]):
+        most = min(length, ends[at] - at, ends[before[at]] - before[at]) if before[at] >= 0 else 0
+        differ = np.flatnonzero(data[at : at + most] != data[before[at] : before[at] + most])
+        assert common[at] == (differ[0] if len(differ) else most)
+
+
 def test_cut_text_stays_valid(spark):
     shared = "é" * 250
     rows = [(1, "one " + shared + " end", 0), (2, "two " + shared, 0), (3, None, 0), (4, shared[:200], 0)]
