@@ -8,62 +8,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
 from changeflow.llm.arrays import text_chunks
 from changeflow.llm.shared import fraction_of_hash, ranked, saved
+from changeflow.llm.tokens import word_encoder
 from changeflow.sources.tables import read_table
 
-#: Characters whose lower case and composition do not depend on their neighbours.
-_SIMPLE = regex.compile(r"[\x21-\x7E\xA1-į]+")
-#: How the vocabulary's own pre-tokenizer cuts a text that has no white space.
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-_CACHED_WORDS = 600_000
-
-
-class WordEncoder:
-    """Ids of texts under a vocabulary that never joins characters across white space.
-
-    Words repeat, so each is encoded once and kept as the bytes of its ids; when the memory for
-    words is full it starts anew. Results equal those of encoding the whole text.
-    """
-
-    def __init__(self, vocabulary: str):
-        self.whole = Tokenizer.from_str(vocabulary)
-        self.model = self.whole.model
-        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.words: dict[str, bytes] = {"": b""}
-        self.parts: dict[str, bytes] = {}
-
-    def _part(self, part: str) -> bytes:
-        found = self.parts.get(part)
-        if found is None:
-            symbols = part if part.isascii() else self.as_bytes.pre_tokenize_str(part)[0][0]
-            found = self.parts[part] = np.array([t.id for t in self.model.tokenize(symbols)], "<u4").tobytes()
-        return found
-
-    def _word(self, word: str) -> bytes:
-        if _SIMPLE.fullmatch(word) and "<|" not in word:
-            return b"".join([self._part(p) for p in _PIECES.findall(word.lower())])
-        return np.array(self.whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of `text` as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        if len(self.words) + len(self.parts) > 2 * _CACHED_WORDS:
-            self.words, self.parts = {"": b""}, {}
-        known = self.words
-        for word in set(words).difference(known):
-            known[word] = self._word(word)
-        return b"".join([known[w] for w in words])
-
-
-_encoders: dict[int, WordEncoder] = {}
-
-
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end: int = 0, with_ids: bool = False) -> DataFrame:
     """Each document's ids and the id `end`, cut into pieces of `capacity`; the last piece may be shorter.
 
@@ -78,14 +30,13 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end: int =
     last = np.array([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.setdefault(len(vocabulary.value), None) or WordEncoder(vocabulary.value)
-        _encoders[len(vocabulary.value)] = encoder
+        encoder = word_encoder(vocabulary.value)
         for batch in batches:
             for first, data, offsets in text_chunks(batch.column("text")):
                 rows, pieces, starts, lengths, sums, ids = [], [], [], [], [], []
                 whole = data.tobytes()
                 for i in range(len(offsets) - 1):
-                    tokens = encoder.encode(whole[offsets[i] : offsets[i + 1]].decode("utf-8", "replace")) + last
+                    tokens = encoder.encode(whole[offsets[i] : offsets[i + 1]].decode("utf-8", "replace")).tobytes() + last
                     for piece, at in enumerate(range(0, len(tokens), 4 * capacity)):
                         part = tokens[at : at + 4 * capacity]
                         rows.append(first + i)
