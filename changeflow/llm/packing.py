@@ -16,6 +16,7 @@ from changeflow.llm.shared import fraction_of_hash, ranked, saved
 from changeflow.llm.tokens import word_encoder
 from changeflow.sources.tables import read_table
 
+
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end: int = 0, with_ids: bool = False) -> DataFrame:
     """Each document's ids and the id `end`, cut into pieces of `capacity`; the last piece may be shorter.
 

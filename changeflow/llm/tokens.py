@@ -6,6 +6,7 @@ up ranks of byte strings gives the same ids several times faster.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -18,8 +19,16 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: White space, and characters whose lower case and composition do not depend on their neighbours.
 _SIMPLE = regex.compile(r"[ \t-\r\x21-\x7E\xA1-į]*")
 _WORDS = regex.compile(r"[^ \t-\r]+")
-#: How a word-level vocabulary cuts a text; white space is dropped.
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+
+
+def _pieces() -> re.Pattern:
+    """How a word-level vocabulary cuts a lower-case text of simple characters; white space is dropped."""
+    simple = [chr(c) for c in [*range(0x21, 0x7F), *range(0xA1, 0x130)]]
+    letters, digits = (re.escape("".join(c for c in simple if regex.fullmatch(kind, c))) for kind in (r"\p{L}", r"\p{N}"))
+    return re.compile(rf"[{letters}]+|'(?:s|t|re|ve|m|ll|d)|[{digits}]|[^\s{letters}{digits}]+")
+
+
+_PIECES = _pieces()
 _END = "</w>"
 _LONG_GAP = 100_000
 
@@ -52,7 +61,7 @@ class ByteLevelEncoder:
         if len(text) > _LONG_GAP and regex.search(rf"\s{{{_LONG_GAP}}}", text):
             # The faster encoder's pattern cannot step back over so much white space.
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4")
-        return self.encoder.encode_to_numpy(text, disallowed_special=())
+        return np.array(self.encoder.encode_ordinary(text), "<u4")
 
 
 class WordEncoder:
@@ -75,7 +84,7 @@ class WordEncoder:
 
     def _simple(self, text: str) -> np.ndarray:
         pieces = _PIECES.findall(text.lower())
-        return self.ids[self.encoder.encode_to_numpy(" ".join(pieces) + " ", disallowed_special=())] if pieces else self.ids[:0]
+        return self.ids[self.encoder.encode_ordinary(" ".join(pieces) + " ")] if pieces else self.ids[:0]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of `text` as unsigned 32-bit numbers, without special tokens added."""
