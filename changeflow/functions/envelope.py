@@ -71,12 +71,15 @@ def envelope_schema(
 def strict_json(text: Column, schema: T.StructType) -> Column:
     """Parse a text that is one JSON object and nothing else; anything else gives null.
 
-    Spark's parser takes single quotes and ignores what follows an object. Read as the
-    only element of an array, the text has to end where its object ends.
+    Spark's parser takes single quotes and ignores what follows a value. The text is therefore read as
+    the first of two elements of an array. The second holds a hash of the text, so it is found
+    in its place only if the text ends where its object ends.
     """
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options)
-    one = F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 1, F.get(p, F.lit(0))))
+    mark = F.xxhash64(text).cast("string")
+    marked = T.ArrayType(T.StructType([*schema.fields, T.StructField("end_mark", T.StringType())]))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"end_mark":"'), mark, F.lit('"}]')), marked, options)
+    one = F.transform(F.array(parsed), lambda p: F.when((F.size(p) == 2) & (F.get(p, F.lit(1))["end_mark"] == mark), F.get(p, F.lit(0))))
     return F.when(F.is_valid_utf8(text) & text.rlike(r"\}\s*$"), F.get(one, F.lit(0)))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from changeflow.functions.money import cents
 from changeflow.functions.timefmt import utc_day
-from changeflow.operators import capture, logs, mirror, quality, records, sales, trailing, windows
+from changeflow.operators import capture, customers, lifecycle, logs, mirror, quality, records, sales, trailing, windows
 from changeflow.sources.log import read_log
 from changeflow.sources.tables import read_table, table_path
 
@@ -205,6 +205,34 @@ def daily_sales_forecast(spark: SparkSession, tables: str, horizon_days: int = 7
     return sales.daily_sales_forecast(_inserts(spark, tables), horizon_days)
 
 
+# --- customers and order histories ------------------------------------------
+
+
+def enriched_orders(spark: SparkSession, tables: str) -> DataFrame:
+    """Every new order with the customer's name and email as they stood when it was logged."""
+    return customers.enriched_orders(_inserts(spark, tables), customers.customer_versions(customer_log(spark, tables)))
+
+
+def customer_spend_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each customer's buying sessions, separated by more than 30 minutes without an order."""
+    return customers.spend_sessions(_inserts(spark, tables))
+
+
+def customer_cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly cohorts of customers by first order, and how many order again in later weeks."""
+    return customers.cohort_retention(records.inserted_orders(order_log(spark, tables), ops=("c", "r"), dedupe=False))
+
+
+def order_lifecycle_latency(spark: SparkSession, tables: str) -> DataFrame:
+    """How long after their insert orders are first updated and deleted, per day."""
+    return lifecycle.order_lifecycle_latency(order_log(spark, tables))
+
+
+def order_field_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Fields and value kinds that order records carry, and whether the jobs read them."""
+    return lifecycle.order_field_drift(order_log(spark, tables))
+
+
 # --- sliding windows and the watermark replay -------------------------------
 
 
