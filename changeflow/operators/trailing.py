@@ -112,6 +112,11 @@ def _running(ticks: DataFrame, deltas: DataFrame) -> DataFrame:
     )
 
 
+def trailing_totals_at(ticks: DataFrame, inserts: DataFrame, lookback: str = "30 minutes") -> DataFrame:
+    """The total at each instant in ``tick_at``, a whole minute, from the inserts logged before it."""
+    return _running(ticks.select(F.unix_micros("tick_at").alias("tick")).distinct(), _tick_deltas(inserts, lookback))
+
+
 def trailing_total_ticks(inserts: DataFrame, records: DataFrame, lookback: str = "30 minutes") -> DataFrame:
     """The total at every whole minute ``T`` that follows a minute with new records.
 

@@ -16,7 +16,10 @@ def names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))
 
 
+def with_definitions(body: str) -> str:
+    """A SELECT over the shared definitions as a complete statement."""
+    return (_HERE / "_prelude.sql").read_text() + "\n" + body
+
+
 def reference_sql(name: str) -> str:
-    prelude = (_HERE / "_prelude.sql").read_text()
-    body = (_HERE / f"{name}.sql").read_text()
-    return f"{prelude}\n{body}"
+    return with_definitions((_HERE / f"{name}.sql").read_text())

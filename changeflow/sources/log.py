@@ -69,13 +69,12 @@ def read_log(
     end: str = "latest",
     options: dict[str, str] | None = None,
     since: str | None = None,
-    spread: bool = True,
+    spread: bool | None = None,
 ) -> DataFrame:
     """Bounded scan of every retained record between ``start`` and ``end``.
 
-    A parquet row group is read by one task, and exported logs often are one large row
-    group. With ``spread`` parquet records are dealt over the cluster by their coordinates before
-    they are decoded, which later de-duplication needs anyway; pass False for a log of many row groups.
+    Records are read where they lie and decoded there. Only a small export, whose few row groups would keep
+    most cores idle, is first dealt over the cluster by record coordinates; ``spread`` decides this explicitly.
 
     ``since`` (an ISO-8601 instant) skips records logged before it: Kafka
     starts each partition at that log time (``startingTimestamp``); on
@@ -98,10 +97,23 @@ def read_log(
         records = spark.read.schema(LOG_SCHEMA).parquet(location)
         if since is not None:
             records = records.where(F.col("log_ts") >= F.lit(since).cast("timestamp"))
+        if spread is None:
+            spread = 2 * records.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
         return records.repartition("topic", "log_partition", "log_offset") if spread else records
     raise ValueError(f"unknown log backend {backend!r}")
 
 
+def log_ends(records: DataFrame) -> DataFrame:
+    """The newest offset of each partition of a log: ``topic, log_partition, end_offset``."""
+    return records.groupBy("topic", "log_partition").agg(F.max("log_offset").alias("end_offset"))
+
+
+def records_after(records: DataFrame, ends: DataFrame) -> DataFrame:
+    """Records behind the offsets in ``ends`` (one row per partition of the log)."""
+    joined = records.join(F.broadcast(ends), ["topic", "log_partition"], "left")
+    return joined.where(F.col("end_offset").isNull() | (F.col("log_offset") > F.col("end_offset"))).drop("end_offset")
+
+
 def read_log_stream(
     spark: SparkSession,
     location: str,

@@ -36,3 +36,9 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/changeflow/{job}/{uuid.uuid4().hex}"
+
+
+def folder_is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has finished writing ``folder``."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
