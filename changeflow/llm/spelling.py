@@ -33,7 +33,7 @@ def word_counts(documents: DataFrame, drop_one_in: int = 97) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
-            for first, data, offsets in text_chunks(batch.column("text")):
+            for first, data, offsets in text_chunks(batch.column("text"), 2 << 20):
                 whole, found = LOWER[data].tobytes(), Counter()
                 for i in range(len(offsets) - 1):
                     runs = Counter(_RUN.findall(whole[offsets[i] : offsets[i + 1]].decode("utf-8", "replace")))
