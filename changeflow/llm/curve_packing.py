@@ -20,6 +20,7 @@ _AXES = 4
 _BITS = 15
 _BUCKETS = 1 << 14
 _CHUNK = 1 << 20
+_BLOCK = 256
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -59,10 +60,18 @@ def curve_places(tokens: np.ndarray, rows: np.ndarray, n: int, directions: np.nd
     the root of their number, spreads like a normal distribution and is cut into equal steps of its logistic curve.
     """
     hashed = tokens.astype(np.int64) * 0x9E3779B1 >> 7 & _BUCKETS - 1
-    distinct = np.unique(rows * _BUCKETS + hashed)
-    row, bucket = distinct // _BUCKETS, distinct % _BUCKETS
-    size = np.maximum(np.bincount(row, minlength=n), 1)
-    at = np.stack([np.bincount(row, directions[bucket, k], n) for k in range(_AXES)], 1) / np.sqrt(size)[:, None]
+    sums, sizes = np.zeros((n, _AXES)), np.ones(n)
+    # A table of documents and buckets finds distinct ones without sorting; blocks bound its size.
+    edges = np.searchsorted(rows, np.arange(0, n + _BLOCK, _BLOCK))
+    for block, (start, stop) in enumerate(zip(edges[:-1], edges[1:])):
+        seen = np.zeros(min(_BLOCK, n - block * _BLOCK) * _BUCKETS, bool)
+        seen[(rows[start:stop] - block * _BLOCK) * _BUCKETS + hashed[start:stop]] = True
+        distinct = np.flatnonzero(seen)
+        # Every document has its end token, so none is without a bucket.
+        first = np.searchsorted(distinct, np.arange(0, len(seen), _BUCKETS))
+        sums[block * _BLOCK :][: len(first)] = np.add.reduceat(directions[distinct & _BUCKETS - 1], first)
+        sizes[block * _BLOCK :][: len(first)] = np.diff(np.append(first, len(distinct)))
+    at = sums / np.sqrt(sizes)[:, None]
     return hilbert_keys((1 / (1 + np.exp(-1.7 * at)) * ((1 << _BITS) - 1)).astype(np.int64), _BITS)
 
 

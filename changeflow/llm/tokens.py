@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 #: How a byte-level vocabulary cuts a text before merging.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: White space, and characters whose lower case and composition do not depend on their neighbours.
-_SIMPLE = regex.compile(r"[ \t-\r\x21-\x7E\xA1-į]*")
+_SIMPLE = re.compile(r"[ \t-\r\x21-\x7E\xA1-į]*")
 _WORDS = regex.compile(r"[^ \t-\r]+")
 
 
