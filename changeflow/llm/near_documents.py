@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import mix, shingles, text_chunks
 from changeflow.llm.components import components
-from changeflow.llm.shared import if_small, row_key, saved, without
+from changeflow.llm.shared import if_small, row_key, saved, set_apart, without
 from changeflow.sources.tables import read_table
 
 #: Counters of the shingle sketch and how many of them travel in one row.
@@ -253,7 +253,7 @@ def near_documents(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
     with the one partner that shares most of them; what then still lies in different components is compared pair by pair where the parity maps and the number of
     shared entries allow a link. Rows keep their other columns, but those with the names of the results are replaced.
     """
-    kept = without(documents, ["n_shingles", "component_id", "component", "node", "parity", "slice", "counts", "row"])
+    kept, own_names = set_apart(without(documents, ["n_shingles", "component_id", "component"]), ["node", "parity", "slice", "counts", "row"])
     keyed = kept.withColumn("row", row_key("doc_id", "text"))
     others = [c for c in keyed.columns if c != "text"]
     schema = ", ".join(f"`{c}` {keyed.schema[c].dataType.simpleString()}" for c in others)
@@ -285,7 +285,7 @@ def near_documents(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
     first = graph.groupBy("component").agg(F.min("least_id").alias("component_id"))
     known = graph.join(first, "component").select("node", "component_id", "component")
     return rows.join(known, "node", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")).select(
-        *[c for c in others if c != "row"], "n_shingles", "component_id", "component")
+        *[c for c in others if c != "row"], "n_shingles", "component_id", "component").withColumnsRenamed(own_names)
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:

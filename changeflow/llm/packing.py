@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import text_chunks
-from changeflow.llm.shared import fraction_of_hash, ranked, saved
+from changeflow.llm.shared import fraction_of_hash, ranked, saved, set_apart
 from changeflow.llm.tokens import word_encoder
 from changeflow.sources.tables import read_table
 
@@ -134,6 +134,7 @@ def packed(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Pieces of one length are numbered in an order drawn by hash, and the plan says which numbers go where.
     """
+    pieces, own_names = set_apart(pieces, ["place", "total", "slice", "before", "rank"])
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places: dict[int, list[tuple[int, int, int]]] = {}
     used, sequence = dict.fromkeys(counts, 0), 0
@@ -162,7 +163,7 @@ def packed(pieces: DataFrame, capacity: int) -> DataFrame:
                 offset[rows] = table[at, 2]
             yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in others} | {"sequence_id": sequence_id, "offset": offset})
 
-    return numbered.mapInArrow(put, f"{schema}, sequence_id long, offset long")
+    return numbered.mapInArrow(put, f"{schema}, sequence_id long, offset long").withColumnsRenamed(own_names)
 
 
 def packed_documents(documents: DataFrame, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:

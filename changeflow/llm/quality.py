@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import LOWER, mix, prefix_hashes, span_hashes, spaced_words, text_chunks, words
-from changeflow.llm.shared import if_small, saved, without
+from changeflow.llm.shared import if_small, saved, set_apart, without
 from changeflow.sources.tables import read_table
 
 BUCKETS = 1 << 16
@@ -64,7 +64,7 @@ def resampled(documents: DataFrame, target: DataFrame, share: float, seed: int =
     same and are kept or left together, so a tie at the border may keep a few more. Columns with these names are replaced.
     """
     ratios = gram_ratios(documents, target)
-    kept = without(documents, ["log_weight", "draw", "kept"])
+    kept, own_names = set_apart(without(documents, ["log_weight", "draw", "kept"]), ["noise"])
     others = [c for c in kept.columns if c != "text"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "text")
     noise = (F.shiftright(F.xxhash64("doc_id", "text", F.lit(seed)), 12) + F.lit((1 << 51) + 0.5)) / F.lit(float(1 << 52))
@@ -79,7 +79,7 @@ def resampled(documents: DataFrame, target: DataFrame, share: float, seed: int =
 
     weighed = saved(kept.withColumn("noise", noise).mapInArrow(weigh, f"{schema}, noise double, log_weight double")
                     .withColumn("draw", F.col("log_weight") - F.log(-F.log("noise"))).drop("noise"))
-    return weighed.withColumn("kept", F.col("draw") >= F.lit(_kth_largest(weighed, "draw", share)))
+    return weighed.withColumn("kept", F.col("draw") >= F.lit(_kth_largest(weighed, "draw", share))).withColumnsRenamed(own_names)
 
 
 def _kth_largest(rows: DataFrame, column: str, share: float, bins: int = 1000) -> float:

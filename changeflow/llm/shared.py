@@ -38,6 +38,18 @@ def without(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.lower() in {n.lower() for n in names}])
 
 
+def set_apart(df: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """`df` with those columns renamed that are called like a step's own ones, and the old name of each new one."""
+    taken, old = {c.lower() for c in df.columns}, {}
+    for column in df.columns:
+        new = column
+        while column.lower() in names and new.lower() in taken:
+            new += "_"
+        if new != column:
+            old[new] = column
+    return df.withColumnsRenamed({o: n for n, o in old.items()}), old
+
+
 def fraction_of_hash(column: Column) -> Column:
     """A 64-bit hash as a number from 0 up to 1 that rises with it."""
     return (F.shiftright(column, 12) + F.lit(1 << 51)) / F.lit(float(1 << 52))
