@@ -33,32 +33,33 @@ def contained_items(documents: DataFrame, items: DataFrame, share: float = 0.8,
     the item's whole shingle set.
 
     Null texts and texts under `size` words hold nothing; items under `size` words, which
-    ordinary prose would match, are never found. Items or documents that repeat are each
-    judged; rows alike in id and text count as one document (`doc_key` names it).
+    ordinary prose would match, are never found. Different texts under one id, or under none, are
+    each judged; rows alike in id and text count as one item or document (`doc_key` names it).
     """
-    owned = _shingles(items.select("item_id", "text"), size).distinct()
-    count = owned.groupBy("item_id").agg(F.count("*").alias("item_shingles"))
+    owned = _shingles(items.select(row_key("item_id", "text").alias("item_key"), "item_id", "text"), size).distinct()
+    count = owned.groupBy("item_key").agg(F.count("*").alias("item_shingles"))
     bound = F.pow(2.0, F.ceil(F.log2("item_shingles")))
     least = F.floor(bound * (1 - share) + 1e-9) + 1
-    full = saved(owned.join(count, "item_id").withColumn("minimum_hashes", least))
-    rank = F.row_number().over(Window.partitionBy("item_id").orderBy("shingle"))
-    sketch = saved(full.withColumn("rank", rank).where("rank <= minimum_hashes").select("item_id", "shingle"))
+    full = saved(owned.join(count, "item_key").withColumn("minimum_hashes", least))
+    rank = F.row_number().over(Window.partitionBy("item_key").orderBy("shingle"))
+    sketch = saved(full.withColumn("rank", rank).where("rank <= minimum_hashes").select("item_key", "shingle"))
 
     texts = documents.select("doc_id", "text", row_key("doc_id", "text").alias("doc_key"))
-    found = saved(_shingles(texts, size).join(if_small(sketch), "shingle").select("doc_key", "item_id").distinct())
+    found = saved(_shingles(texts, size).join(if_small(sketch), "shingle").select("doc_key", "item_key").distinct())
     keys = saved(found.select("doc_key").distinct())
     again = _shingles(texts.join(if_small(keys), "doc_key", "left_semi"), size)
-    held = again.join(if_small(full), "shingle").groupBy("doc_key", "doc_id", "item_id", "item_shingles").agg(
+    held = again.join(if_small(full), "shingle").groupBy("doc_key", "doc_id", "item_key", "item_id", "item_shingles").agg(
         F.count_distinct("shingle").alias("shared"))
     enough = F.col("shared") >= F.col("item_shingles") * share - 1e-9
-    return held.join(found, ["doc_key", "item_id"], "left_semi").where(enough).select(
+    return held.join(found, ["doc_key", "item_key"], "left_semi").where(enough).select(
         "doc_key", "doc_id", "item_id", "shared", "item_shingles")
 
 
 def without_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     """`documents` without those that hold a benchmark item."""
     leaked = saved(contained_items(documents, items).select("doc_key").distinct())
-    return documents.join(if_small(leaked), row_key("doc_id", "text") == F.col("doc_key"), "left_anti")
+    keyed = documents.select(F.struct(*documents.columns).alias("whole"), row_key("doc_id", "text").alias("doc_key"))
+    return keyed.join(if_small(leaked), "doc_key", "left_anti").select("whole.*")
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
