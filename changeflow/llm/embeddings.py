@@ -10,10 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.components import components
-from changeflow.llm.shared import saved, without
+from changeflow.llm.shared import saved, set_apart, without
 from changeflow.sources.tables import read_table
 
 
+#: Vectors of one component that are compared with each other at once.
+BLOCK = 1024
+
+
+def _units(vectors: pa.Array, width: int) -> np.ndarray:
+    """Vectors of `width` components at length 1, in double precision."""
+    x = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
+    x = x / np.abs(x).max(1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
 def _projected(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
     """A row for each vector and pass with the vector's 63 sign bits under that pass's random directions."""
 
@@ -22,10 +33,7 @@ def _projected(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
             size = batch.column("size").to_numpy()
             for width in np.unique(size):
                 part = batch.filter(pa.array(size == width))
-                flat = part.column("vector").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-                x = flat.reshape(len(part), width)
-                x = x / np.abs(x).max(1, keepdims=True)
-                x /= np.linalg.norm(x, axis=1, keepdims=True)
+                x = _units(part.column("vector"), width)
                 packed = pa.array([v.tobytes() for v in x], pa.binary())
                 for p in range(passes):
                     directions = np.random.default_rng([seed, p, int(width)]).standard_normal((width, 63))
@@ -36,9 +44,23 @@ def _projected(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
     return vectors.mapInArrow(project, "pass int, size int, key long, id long, unit binary")
 
 
+def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """`root`, which gives each place the least place of its group, once the groups of `a` and `b` are joined."""
+    while (root[a] != root[b]).any():
+        least = np.minimum(root[a], root[b])
+        for side in (root[a], root[b]):
+            np.minimum.at(root, side, least)
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _near_pairs(least: float, window: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare each row with the next ones of its pass; go on beyond `window` while links turn up."""
+        """Compare each row with the next ones of its pass; go on beyond `window` while links turn up.
+
+        Only links between rows that no shorter step has joined are reported, so a group of near copies gives few rows for each of them.
+        """
         tail = None
         for batch in batches:
             for start in range(0, len(batch), 4096):
@@ -50,14 +72,16 @@ def _near_pairs(least: float, window: int):
                 reach = window
                 for same in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(group)) + 1):
                     x = np.stack([np.frombuffer(units[i], np.float64) for i in same])
-                    step = 0
+                    step, root = 0, np.arange(len(same))
                     while step < len(same) - 1:
                         found = False
                         for step in range(step + 1, min(step + window, len(same) - 1) + 1):
                             near = np.flatnonzero(np.einsum("ij,ij->i", x[:-step], x[step:]) >= least)
+                            found = found or bool((same[near + step] >= old).any())
+                            near = near[root[near] != root[near + step]]
+                            root = _joined(root, near, near + step)
                             near = near[same[near + step] >= old]
                             if len(near):
-                                found = True
                                 a, b = ids[same[near]], ids[same[near + step]]
                                 yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
                         reach = max(reach, step)
@@ -68,14 +92,38 @@ def _near_pairs(least: float, window: int):
     return compare
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.95, passes: int = 24, window: int = 64, seed: int = 5) -> DataFrame:
+def _linked_others(classes: DataFrame, parts: DataFrame, least: float, block: int) -> DataFrame:
+    """For each class in a component, how many other vectors of the component it links with, as (class, others).
+
+    A component is dealt into blocks by hash, and each two blocks are compared by one call, which gives one
+    number for each vector; small components share a call.
+    """
+    def count(cell: pa.Table) -> pa.Table:
+        x = _units(cell["vector"].combine_chunks(), cell["size"][0].as_py())
+        component, part, copies = (cell[c].to_numpy() for c in ("component", "part", "copies"))
+        near = (x @ x.T >= least) & (component[:, None] == component)
+        near &= (part[:, None] != part) == (cell["low"][0] != cell["high"][0])
+        np.fill_diagonal(near, False)
+        return pa.table({"class": cell["class"], "others": near @ copies})
+
+    shared = parts.count() // block + 1
+    members = parts.groupBy("component").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    rows = parts.join(members, "component").join(classes.select("class", "vector", "copies"), "class")
+    rows = rows.withColumn("part", F.pmod("class", "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cells = rows.select("class", "component", "vector", "copies", "part", F.size("vector").alias("size"), F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                        F.when(F.col("blocks") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(shared))).alias("cell"))
+    return cells.groupBy("cell", "low", "high", "size").applyInArrow(count, "class long, others long").groupBy("class").agg(F.sum("others").alias("others"))
+
+
+def near_vectors(vectors: DataFrame, least: float = 0.95, passes: int = 24, window: int = 64, seed: int = 5, block: int = BLOCK) -> DataFrame:
     """Add `n_links`, `component_id` and `kept` to rows of `vec_id` and `embedding`.
 
     Each pass orders all vectors by 63 random sign bits and compares every vector with the next
     `window` ones, further while links turn up there; pairs with a cosine of at least `least`, computed in double precision, are links.
     More passes find more of the pairs close to the limit: two vectors at cosine 0.95 are neighbours in about a third of the passes for
     fifty thousand vectors and in a tenth for a billion. Neighbours that a border of partitions
-    parts are left to the other passes.
+    parts are left to the other passes. The passes join vectors into components; all links inside a
+    component are then counted, `block` vectors against as many at a time, without a row for each link.
 
     Equal vectors are compared once and counted in full. Vectors that are null, empty, zero or
     hold a null or non-finite component link with nothing, nor do those of different lengths. A null id takes part as a copy without a name.
@@ -83,17 +131,15 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, passes: int = 24, wind
     """
     usable = F.coalesce((F.size("embedding") > 0) & F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
                         & F.exists("embedding", lambda v: v != 0), F.lit(False))
-    kept = without(vectors, ["n_links", "component_id", "kept"])
+    kept, own_names = set_apart(without(vectors, ["n_links", "component_id", "kept"]), ["class", "usable"])
     named = kept.withColumn("usable", usable).withColumn("class", F.when(F.col("usable"), F.xxhash64("embedding")))
     classes = saved(named.where("usable").groupBy("class").agg(F.first("embedding").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("least_id")))
     rows = _projected(classes.select(F.col("class").alias("id"), F.size("vector").alias("size"), "vector"), passes, seed)
     ordered = rows.repartitionByRange("pass", "size", "key", "id").sortWithinPartitions("pass", "size", "key", "id")
     links = saved(ordered.mapInArrow(_near_pairs(least, window), "a long, b long").distinct())
 
-    copies = classes.select(F.col("class").alias("b"), "copies")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = both.join(copies, "b").groupBy(F.col("a").alias("class")).agg(F.sum("copies").alias("others"))
     parts = components(links).withColumnRenamed("node", "class")
+    linked = _linked_others(classes, parts, least, block)
     graph = classes.drop("vector").join(parts, "class", "left").withColumn("component", F.coalesce("component", "class"))
     first = graph.groupBy("component").agg(F.min("least_id").alias("component_id"))
     known = saved(graph.join(first, "component").join(linked, "class", "left").select(
@@ -101,7 +147,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, passes: int = 24, wind
     return (named.join(known, "class", "left").withColumn("n_links", F.coalesce("n_links", F.lit(0)))
             .withColumn("component_id", F.coalesce("component_id", "vec_id"))
             .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
-            .select(*kept.columns, "n_links", "component_id", "kept"))
+            .select(*kept.columns, "n_links", "component_id", "kept").withColumnsRenamed(own_names))
 
 
 def near_embeddings(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from changeflow.llm.components import components
 from changeflow.llm.decontamination import contained_items, without_items
@@ -126,6 +127,24 @@ def test_benchmark_items_in_long_documents(spark):
     assert sorted(r.doc_id for r in without_items(documents, benchmark).collect()) == [3, 4, 5, 6]
 
 
+def test_items_that_share_an_id_or_have_none(spark):
+    items = [(7, prose("a", 20)), (7, prose("b", 20)), (None, prose("c", 20)), (None, prose("d", 20))]
+    rows = [(i, prose(i, 30) + " " + text, "own") for i, (_, text) in enumerate(items)] + [(9, prose(9, 50), "own")]
+    documents, benchmark = spark.createDataFrame(rows, "doc_id long, text string, doc_key string"), spark.createDataFrame(items, "item_id long, text string")
+    found = contained_items(documents, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id or 0, r.shared) for r in found) == [(0, 7, 16), (1, 7, 16), (2, 0, 16), (3, 0, 16)]
+    assert [tuple(r) for r in without_items(documents, benchmark).collect()] == [rows[-1]]
+
+
+@pytest.mark.parametrize("operator, names", [
+    (near_documents, ["node", "parity", "slice", "counts", "Row"]), (without_near_duplicates, ["key", "component", "whole"]),
+    (without_repeats, ["row", "entries", "copies"]), (without_repeated_passages, ["kept", "spans", "row", "Entries"])])
+def test_columns_named_like_inner_ones_stay(spark, operator, names):
+    documents = spark.createDataFrame([(1, prose(1, 90)), (2, prose(2, 90))], "doc_id long, text string")
+    rows = operator(documents.select("*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])).collect()
+    assert sorted([r[n] for n in names] for r in rows) == [[f"{n}{i}" for n in names] for i in (1, 2)]
+
+
 def test_near_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     x = draw.standard_normal((600, 16))
@@ -134,9 +153,12 @@ def test_near_vectors_equal_brute_force(spark):
     near = unit @ unit.T >= 0.95
     odd = [None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16, [float("inf")] * 16, [1.0, 0.0]]
     rows = [(i, v.tolist(), "a") for i, v in enumerate(x)] + [(1000 + i, v, "b") for i, v in enumerate(odd)]
-    got = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, size string")).collect()}
+    got = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, class string"), block=40).collect()}
     assert [got[i].n_links for i in range(len(x))] == (near.sum(1) - 1).tolist()
-    assert all(got[i].component_id <= np.flatnonzero(near[i]).min() and got[i].kept == (got[i].component_id == i) for i in range(len(x)))
+    least, before = np.arange(len(x)), None
+    while before is None or (least != before).any():
+        least, before = np.where(near, least, len(x)).min(1), least
+    assert all((got[i].component_id, got[i].kept, got[i]["class"]) == (least[i], least[i] == i, "a") for i in range(len(x)))
     assert all((got[1000 + i].n_links, got[1000 + i].component_id) == (0, 1000 + i) for i in range(len(odd)))
 
 
