@@ -16,14 +16,14 @@ RECORD_COLUMNS = ["msg_key", "msg_value", "topic", "log_partition", "log_offset"
 def compact(records: DataFrame, columns: list[str] = RECORD_COLUMNS) -> DataFrame:
     """Keep the last record per (topic, partition, key); a null value deletes the key.
 
-    The payload is compared and returned as bytes, never parsed.  The
-    reduction is a ``max_by`` by offset, combined map-side.  Compacting the
-    result again returns it unchanged.
+    The newest offset of each key is found on rows without payloads; only
+    then are the payloads of those offsets fetched, by a hash join, so that no
+    payload is sorted or parsed.  Copies of a record count once.  Compacting
+    the result again returns it unchanged.
     """
-    latest = records.groupBy("topic", "log_partition", "msg_key").agg(
-        F.max_by(F.struct(*columns), F.col("log_offset")).alias("r")
-    )
-    return latest.select("r.*").where(F.col("msg_value").isNotNull())
+    newest = records.groupBy("topic", "log_partition", "msg_key").agg(F.max("log_offset").alias("log_offset")).drop("msg_key")
+    values = records.where(F.col("msg_value").isNotNull())
+    return values.join(newest.hint("shuffle_hash"), COORDS, "left_semi").select(*columns).distinct()
 
 
 def retain(records: DataFrame, as_of: Column, horizon: str = "1 hour") -> DataFrame:

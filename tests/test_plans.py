@@ -46,3 +46,9 @@ def test_window_expansion_adds_no_shuffle_after_routing(spark):
 def test_mirror_reduces_by_hash_aggregate(spark):
     plan = plan_of(batch.order_table_mirror(spark, tables("sf0.01")))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+@pytest.mark.parametrize("name", ["compact_order_log", "compact_customer_log"])
+def test_compaction_sorts_no_payload(spark, name):
+    plan = plan_of(getattr(batch, name)(spark, tables("sf0.01")))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortMerge", "Sort")
