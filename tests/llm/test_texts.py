@@ -140,3 +140,12 @@ def test_articles_with_links_lists_tables_and_adverts_stay_whole(spark):
              (103, f"<body>{body}<div>{menu}</div></body>")]
     got = {r.page_id: r.text for r in with_main_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
     assert got == {**{i: f"Plain {words[4]} {words[5]}" for i in range(30)}, **dict.fromkeys(range(100, 104), wanted)}
+
+
+def test_inner_column_names_of_packing_and_resampling_stay_free(spark):
+    names = ["place", "total", "slice", "before", "rank"]
+    pieces = spark.createDataFrame([(1, 0, 5, 9), (2, 0, 7, 8)], "doc_id long, piece int, length long, ids_crc32 long")
+    rows = packed(pieces.select("*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names]), 16).collect()
+    assert sorted([r[n] for n in names] for r in rows) == [[f"{n}{i}" for n in names] for i in (1, 2)]
+    documents = spark.createDataFrame([(1, "some words here", "own"), (2, None, "own")], "doc_id long, text string, noise string")
+    assert [r.noise for r in resampled(documents, documents, 1.0).collect()] == ["own", "own"]
