@@ -10,5 +10,7 @@
 * ``mirror``: tables rebuilt from snapshots and logs, change histories.
 * ``capture``: change envelopes from rows, events from two snapshots, routing.
 * ``logs``: compaction, retention, partition health, daily activity.
+* ``customers``: sessions, cohorts, scores, expected orders, orders with their customer.
+* ``recovery``: repair of quarantined order records.
 * ``quality``: referential checks, shared emails, redeliveries.
 """

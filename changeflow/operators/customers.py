@@ -1,4 +1,4 @@
-"""How customers behave over time: buying sessions, weekly cohorts, and who they were when they ordered.
+"""How customers behave over time: sessions, weekly cohorts, scores, expected orders, and who they were when they ordered.
 
 One customer can hold a large share of all orders. Everything here combines orders before or while
 they are shuffled, or splits such a customer over several tasks.
@@ -6,14 +6,18 @@ they are shuffled, or splits such a customer over several tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.envelope import CUSTOMER_FIELDS, decode_envelope
-from changeflow.functions.money import cents_to_double
+from changeflow.functions.money import cents, cents_to_double
 from changeflow.functions.timefmt import DAY, floor_div
 from changeflow.operators.records import LOG_META, distinct_records
 from changeflow.operators.windows import duration_micros
+from changeflow.sources.tables import saved
 
 
 def spend_sessions(inserts: DataFrame, gap: str = "30 minutes") -> DataFrame:
@@ -57,6 +61,60 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
         "active_customers", size.alias("cohort_customers"))
 
 
+def _score(customers: DataFrame, value: str, slices: int = 256) -> Column:
+    """1 to 5 by the share of ``customers`` whose ``value``, a whole number, is smaller; null is the smallest.
+
+    Ranks come from the distinct values. These are cut into slices of about equal size, ranked inside their slice and
+    moved up by the customers of the slices before it, so no task sorts them all. What is left are the four
+    values at which the scores begin.
+    """
+    values = customers.groupBy(F.col(value).alias("value")).agg(F.count("*").alias("n"))
+    bounds = values.select(F.percentile_approx("value", [i / slices for i in range(1, slices)])).scalar()
+    values = values.withColumn("bounds", bounds).withColumn("slice", F.coalesce(F.size(F.filter("bounds", lambda b: b < F.col("value"))), F.lit(0)))
+    earlier = F.coalesce(F.sum("n").over(Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = values.groupBy("slice").agg(F.sum("n").alias("n")).select("slice", earlier.alias("earlier"))
+    in_slice = Window.partitionBy("slice").orderBy(F.col("value").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = values.join(F.broadcast(offsets), "slice").withColumn("smaller", F.col("earlier") + F.coalesce(F.sum("n").over(in_slice), F.lit(0)))
+    total = customers.select(F.count("*")).scalar()
+    starts = ranked.select(F.array(*[F.min(F.when(5 * F.col("smaller") >= step * total, F.col("value"))) for step in range(1, 5)])).scalar()
+    return sum((F.when(F.col(value) >= F.get(starts, F.lit(step)), 1).otherwise(0) for step in range(4)), F.lit(1))
+
+
+def rfm_scores(orders: DataFrame) -> DataFrame:
+    """Each customer's last order, order count and spend, scored from 1 to 5 against all other customers; 5 is best.
+
+    ``orders`` holds the orders that stand, each once. Equal customers get equal scores. Customers without a known order time or
+    amount come last there.
+    """
+    customers = saved(orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max(F.unix_micros("ordered_at")).alias("last"), F.count("*").alias("order_count"), F.sum(cents(F.col("amount"))).alias("cents")))
+    return customers.select(
+        "customer_id", F.timestamp_micros("last").alias("last_ordered_at"), "order_count", cents_to_double(F.col("cents")).alias("total"),
+        *[_score(customers, value).cast("int").alias(f"{name}_score") for name, value in (("recency", "last"), ("frequency", "order_count"), ("spend", "cents"))])
+
+
+def expected_orders(orders: DataFrame, as_of: datetime, days: int = 7, half_life: float = 28.0, prior_days: float = 0.5) -> DataFrame:
+    """How many orders each known customer will place in the ``days`` after ``as_of``, judged by nothing logged later.
+
+    ``orders`` are inserts and snapshot reads; the reads only make a customer known. The forecast is the customer's daily rate since
+    they were first seen. Orders and days lose half their weight every ``half_life`` days, so a customer who stops ordering fades.
+    ``prior_days`` at the average rate of all customers steady those who were seen for hours only; customers differ too much for more.
+    """
+    now = F.lit(as_of)
+    known = orders.where((F.col("log_ts") < now) & F.col("customer_id").isNotNull())
+    # An order counts once, however often its insert was delivered.
+    once = known.groupBy("customer_id", F.when(F.col("op") == "c", F.col("id")).alias("order_id")).agg(F.min("log_ts").alias("log_ts"))
+    age = (F.unix_micros(now) - F.unix_micros("log_ts")) / F.lit(float(DAY))
+    weight = F.pow(F.lit(0.5), age / half_life)
+    customers = once.withColumn("weight", weight).groupBy("customer_id").agg(
+        F.coalesce(F.sum(F.when(F.col("order_id").isNotNull(), F.col("weight"))), F.lit(0.0)).alias("placed"),
+        # The weights of all days since the customer was first seen, the oldest of which is the least.
+        ((1 - F.min("weight")) * (half_life / math.log(2))).alias("seen"))
+    average = customers.select(F.try_divide(F.sum("placed"), F.sum("seen"))).scalar()
+    rate = (F.col("placed") + prior_days * F.coalesce(average, F.lit(0.0))) / (F.col("seen") + prior_days)
+    return customers.select("customer_id", (days * rate).alias("expected_orders"))
+
+
 def customer_versions(customer_records: DataFrame) -> DataFrame:
     """What each customer was called, and since and until when, in log time: ``customer_id, since, until, name, email``.
 

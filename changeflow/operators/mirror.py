@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.money import cents, cents_to_double
+from changeflow.functions.timefmt import utc_day
 from changeflow.operators.records import COORDS
 
 IMAGE_OPS = ("r", "c", "u")
@@ -232,6 +233,34 @@ def deleted_orders(changes: DataFrame) -> DataFrame:
     )
 
 
+def order_value_rollforward(snapshot: DataFrame, changes: DataFrame, log: DataFrame) -> DataFrame:
+    """How the value of the orders table moved on each UTC day of log time: opening, added, revised, removed, closing.
+
+    ``snapshot`` is the table before the log and ``changes`` are the decodable records of ``log``, whose first and last record
+    bound the days. Each record is compared with what it finds: an image puts a row's amount in (``added``) or changes it
+    (``revised``), and a delete takes it out (``removed``, counted positive). A null amount counts as 0. A copy of a record
+    finds its own effect and moves nothing. Only orders are sorted, each by itself; what is summed over time is one row a day.
+    """
+    amount = F.coalesce(cents(F.col("amount")), F.lit(0))
+    start = snapshot.select("id", F.lit(-1).cast("bigint").alias("pos"), F.lit(None).cast("timestamp").alias("log_ts"), amount.alias("value"))
+    logged = changes.where(F.col("op").isin(*CHANGE_OPS)).select(
+        "id", F.col("log_offset").alias("pos"), "log_ts", F.when(F.col("op") != "d", amount).alias("value"))
+    found = F.lag("value").over(Window.partitionBy("id").orderBy("pos"))
+    moves = start.unionByName(logged).withColumn("found", found).where(F.col("log_ts").isNotNull())
+    per_day = moves.groupBy(utc_day(F.col("log_ts")).alias("log_day")).agg(
+        F.sum(F.when(F.col("found").isNull(), F.col("value"))).alias("added"),
+        F.sum(F.col("value") - F.col("found")).alias("revised"),
+        F.sum(F.when(F.col("value").isNull(), F.col("found"))).alias("removed"))
+    span = log.agg(utc_day(F.min("log_ts")).alias("first"), utc_day(F.max("log_ts")).alias("last"))
+    days = span.select(F.explode(F.sequence("first", "last")).alias("log_day")).join(per_day, "log_day", "left").na.fill(0)
+    opening = snapshot.select(F.coalesce(F.sum(amount), F.lit(0))).scalar()
+    moved = F.col("added") + F.col("revised") - F.col("removed")
+    closing = opening + F.sum(moved).over(Window.orderBy("log_day"))
+    return days.select(
+        "log_day", cents_to_double(closing - moved).alias("opening_value"), *[cents_to_double(F.col(c)).alias(c) for c in ("added", "revised", "removed")],
+        cents_to_double(closing).alias("closing_value"))
+
+
 def customer_email_changes(changes: DataFrame) -> DataFrame:
     """Every customer update that changed the email, with the email before it.
 

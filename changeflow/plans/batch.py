@@ -8,15 +8,17 @@ The change logs are read as bounded scans of every retained record.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.money import cents
 from changeflow.functions.timefmt import utc_day
-from changeflow.operators import capture, customers, lifecycle, logs, mirror, quality, records, sales, trailing, windows
-from changeflow.sources.log import read_log
-from changeflow.sources.tables import read_table, table_path
+from changeflow.operators import capture, customers, lifecycle, logs, mirror, quality, records, recovery, sales, trailing, windows
+from changeflow.sources.log import LOG_SCHEMA, read_log
+from changeflow.sources.tables import read_table, run_dir, table_path
 
 DEFAULT_AS_OF = "2026-05-16T00:00:00Z"
 
@@ -111,6 +113,27 @@ def split_order_log(spark: SparkSession, tables: str, valid_out: str, quarantine
     quarantined.write.mode("overwrite").parquet(quarantine_out)
 
 
+def recover_order_log(spark: SparkSession, tables: str, out: str) -> DataFrame:
+    """Repair the order log's quarantined records and write them to fresh folders under ``out``.
+
+    ``repaired`` is a log like the one they came from, so every sales job can read it beside that; ``quarantine`` keeps the others
+    as they were sent, with their reason. Returns all of them with the outcome.
+    """
+    quarantined = records.distinct_records(records.split_order_records(order_log(spark, tables))[1])
+    recovery.recovered_orders(quarantined).write.parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    checked.where("repaired").select(*LOG_SCHEMA.names).write.parquet(f"{out}/repaired")
+    as_sent = checked.where(~F.col("repaired")).withColumn("msg_value", F.col("sent_value"))
+    as_sent.select(*LOG_SCHEMA.names, "reason").write.parquet(f"{out}/quarantine")
+    return checked
+
+
+def recover_quarantined_orders(spark: SparkSession, tables: str) -> DataFrame:
+    """Quarantined order records after repair: what they say now, and whether jobs can use them."""
+    return recover_order_log(spark, tables, run_dir(spark, "recovered_orders")).select(
+        *records.COORDS, "reason", "op", "id", "customer_id", "amount", "ordered_at", "repaired")
+
+
 # --- daily and per-customer sales -------------------------------------------
 
 
@@ -223,6 +246,16 @@ def customer_cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
     return customers.cohort_retention(records.inserted_orders(order_log(spark, tables), ops=("c", "r"), dedupe=False))
 
 
+def customer_rfm_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every ordering customer scored from 1 to 5 on how recently, how often and for how much they ordered."""
+    return customers.rfm_scores(order_table_mirror(spark, tables))
+
+
+def customer_order_forecast(spark: SparkSession, tables: str, as_of: datetime = datetime(2026, 5, 23, tzinfo=timezone.utc)) -> DataFrame:
+    """Orders that each known customer is expected to place in the seven days from ``as_of``."""
+    return customers.expected_orders(records.order_changes(order_log(spark, tables), dedupe=False).where(F.col("op").isin("c", "r")), as_of)
+
+
 def order_lifecycle_latency(spark: SparkSession, tables: str) -> DataFrame:
     """How long after their insert orders are first updated and deleted, per day."""
     return lifecycle.order_lifecycle_latency(order_log(spark, tables))
@@ -348,6 +381,13 @@ def order_amount_revisions(spark: SparkSession, tables: str) -> DataFrame:
     return mirror.order_amount_revisions(_order_changes(spark, tables))
 
 
+def order_value_rollforward(spark: SparkSession, tables: str) -> DataFrame:
+    """Day by day, how new orders, revisions and deletions moved the value of the orders table."""
+    log = order_log(spark, tables)
+    return mirror.order_value_rollforward(
+        read_table(spark, tables, "order_snap_start"), records.order_changes(log, dedupe=False), read_log(spark, table_path(tables, "order_log"), spread=False))
+
+
 def deleted_orders(spark: SparkSession, tables: str) -> DataFrame:
     """Deleted orders with their delete time and last known customer and amount."""
     return mirror.deleted_orders(_order_changes(spark, tables))

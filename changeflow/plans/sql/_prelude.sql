@@ -83,4 +83,25 @@ mirror AS (
       SELECT id, op, customer_id, amount, ordered_at, log_offset, log_partition FROM o_changes
     )
   ) WHERE rn = 1 AND op <> 'd'
+),
+quarantined AS (
+  SELECT * FROM (
+  SELECT *, CASE
+      WHEN msg_value IS NULL THEN NULL
+      WHEN NOT coalesce(json_type(s) = 'OBJECT', false) THEN 'not_json'
+      WHEN json_extract_string(s, '$.op') IS NULL THEN 'no_op'
+      WHEN json_extract_string(s, '$.op') IN ('c', 'r', 'u')
+           AND json_type(s, '$.after.ordered_at') IS NOT NULL AND json_type(s, '$.after.ordered_at') <> 'NULL'
+           AND NOT coalesce(json_type(s, '$.after.ordered_at') = 'VARCHAR'
+                AND regexp_matches(json_extract_string(s, '$.after.ordered_at'),
+                    '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$')
+                AND try_cast(json_extract_string(s, '$.after.ordered_at') AS TIMESTAMPTZ) IS NOT NULL, false)
+           THEN 'bad_time'
+      WHEN json_extract_string(s, '$.op') IN ('c', 'r', 'u')
+           AND json_type(s, '$.after.amount') IS NOT NULL AND json_type(s, '$.after.amount') <> 'NULL'
+           AND json_type(s, '$.after.amount') NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+           THEN 'bad_amount'
+    END AS reason
+  FROM o_txt
+) WHERE reason IS NOT NULL
 )

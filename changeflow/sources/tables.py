@@ -38,6 +38,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/changeflow/{job}/{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder; later steps read it from there.
+
+    The lineage ends here, so an executor lost later costs no recomputation of what came before.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 def folder_is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark has finished writing ``folder``."""
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
