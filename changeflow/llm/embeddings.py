@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,14 +56,28 @@ def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+_ROW = {"pass": pa.int32(), "size": pa.int32(), "key": pa.int64(), "id": pa.int64(), "unit": pa.binary()}
+_LINK_OR_ROW = pa.schema({"a": pa.int64(), "b": pa.int64()} | _ROW)
+
+
+def _with_all_columns(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Links and rows in one table; the columns of the other kind are null."""
+    return pa.RecordBatch.from_arrays(
+        [batch.column(f.name).cast(f.type) if f.name in batch.schema.names else pa.nulls(len(batch), f.type) for f in _LINK_OR_ROW], schema=_LINK_OR_ROW)
+
+
 def _near_pairs(least: float, window: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare each row with the next ones of its pass; go on beyond `window` while links turn up.
 
         Only links between rows that no shorter step has joined are reported, so a group of near copies gives few rows for each of them.
+        The first and last `window` rows of the partition follow as they are: their neighbours may lie beyond its borders.
         """
-        tail = None
+        tail, rows = None, 0
         for batch in batches:
+            if rows < window:
+                yield _with_all_columns(batch.slice(0, window - rows))
+            rows += len(batch)
             for start in range(0, len(batch), 4096):
                 part = batch.slice(start, 4096)
                 table = pa.Table.from_batches([part] if tail is None else [tail, part]).combine_chunks()
@@ -83,15 +98,28 @@ def _near_pairs(least: float, window: int):
                             near = near[same[near + step] >= old]
                             if len(near):
                                 a, b = ids[same[near]], ids[same[near + step]]
-                                yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+                                yield _with_all_columns(pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)}))
                         reach = max(reach, step)
                         if not found:
                             break
                 tail = table.slice(max(0, len(table) - reach)).to_batches()[0]
+        last = min(window, rows - window)
+        if last > 0:
+            yield _with_all_columns(tail.slice(len(tail) - last))
 
     return compare
 
 
+def _passes(vectors: int) -> int:
+    """How many passes leave less than one in ten thousand of the pairs at cosine 0.95 unseen, and no fewer than 24.
+
+    Such a pair was seen in a third of the passes over fifty thousand vectors and in a tenth of those over a billion. In between the
+    share falls evenly with the logarithm of the number of vectors.
+    """
+    seen = (max(vectors, 50_000) / 50_000) ** (math.log(0.3) / math.log(20_000)) / 3
+    return max(24, math.ceil(math.log(1e-4) / math.log(1 - seen)))
+
+
 def _linked_others(classes: DataFrame, parts: DataFrame, least: float, block: int) -> DataFrame:
     """For each class in a component, how many other vectors of the component it links with, as (class, others).
 
@@ -115,15 +143,15 @@ def _linked_others(classes: DataFrame, parts: DataFrame, least: float, block: in
     return cells.groupBy("cell", "low", "high", "size").applyInArrow(count, "class long, others long").groupBy("class").agg(F.sum("others").alias("others"))
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.95, passes: int = 24, window: int = 64, seed: int = 5, block: int = BLOCK) -> DataFrame:
+def near_vectors(vectors: DataFrame, least: float = 0.95, passes: int | None = None, window: int = 64, seed: int = 5, block: int = BLOCK) -> DataFrame:
     """Add `n_links`, `component_id` and `kept` to rows of `vec_id` and `embedding`.
 
     Each pass orders all vectors by 63 random sign bits and compares every vector with the next
     `window` ones, further while links turn up there; pairs with a cosine of at least `least`, computed in double precision, are links.
-    More passes find more of the pairs close to the limit: two vectors at cosine 0.95 are neighbours in about a third of the passes for
-    fifty thousand vectors and in a tenth for a billion. Neighbours that a border of partitions
-    parts are left to the other passes. The passes join vectors into components; all links inside a
-    component are then counted, `block` vectors against as many at a time, without a row for each link.
+    More passes find more of the pairs close to the limit; by default their number rises with the number of vectors. The rows on both sides
+    of each border between partitions are compared in a second step, so the result does not depend on where the borders lie. The passes
+    join vectors into components; all links inside a component are then counted, `block` vectors against as many at a time, without
+    a row for each link.
 
     Equal vectors are compared once and counted in full. Vectors that are null, empty, zero or
     hold a null or non-finite component link with nothing, nor do those of different lengths. A null id takes part as a copy without a name.
@@ -134,9 +162,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, passes: int = 24, wind
     kept, own_names = set_apart(without(vectors, ["n_links", "component_id", "kept"]), ["class", "usable"])
     named = kept.withColumn("usable", usable).withColumn("class", F.when(F.col("usable"), F.xxhash64("embedding")))
     classes = saved(named.where("usable").groupBy("class").agg(F.first("embedding").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("least_id")))
-    rows = _projected(classes.select(F.col("class").alias("id"), F.size("vector").alias("size"), "vector"), passes, seed)
-    ordered = rows.repartitionByRange("pass", "size", "key", "id").sortWithinPartitions("pass", "size", "key", "id")
-    links = saved(ordered.mapInArrow(_near_pairs(least, window), "a long, b long").distinct())
+    rows = _projected(classes.select(F.col("class").alias("id"), F.size("vector").alias("size"), "vector"), passes or _passes(classes.count()), seed)
+    compare, found = _near_pairs(least, window), "a long, b long, pass int, size int, key long, id long, unit binary"
+    order = ["pass", "size", "key", "id"]
+    inside = saved(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, found))
+    # In order, the rows beside borders hold every two rows that are less than a window apart with a border between them.
+    beside = inside.where("id is not null").select(*_ROW).repartition("pass").sortWithinPartitions(*order)
+    links = saved(inside.unionByName(beside.mapInArrow(compare, found)).where("a is not null").select("a", "b").distinct())
 
     parts = components(links).withColumnRenamed("node", "class")
     linked = _linked_others(classes, parts, least, block)

@@ -162,6 +162,24 @@ def test_near_vectors_equal_brute_force(spark):
     assert all((got[1000 + i].n_links, got[1000 + i].component_id) == (0, 1000 + i) for i in range(len(odd)))
 
 
+def test_near_vectors_meet_across_partition_borders(spark):
+    draw = np.random.default_rng(4)
+    # A chain: each vector is near the next ones only, and one pass must find it whole however its rows are parted.
+    angles = np.linspace(0, 3, 900)
+    x = np.stack([np.cos(angles), np.sin(angles)], 1)[draw.permutation(900)]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.vec_id: r for r in near_vectors(vectors, passes=1).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [got[i].n_links for i in range(900)] == ((x @ x.T >= 0.95).sum(1) - 1).tolist()
+    assert {r.component_id for r in got.values()} == {0}
+
+
 @pytest.mark.parametrize("operator", [near_documents, without_repeats, without_near_duplicates])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
