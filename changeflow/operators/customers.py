@@ -115,6 +115,25 @@ def expected_orders(orders: DataFrame, as_of: datetime, days: int = 7, half_life
     return customers.select("customer_id", (days * rate).alias("expected_orders"))
 
 
+def signup_reminders(customer_records: DataFrame, inserts: DataFrame, until: Column, wait: str = "24 hours") -> DataFrame:
+    """Customers who placed no order within ``wait`` of signing up, once that time has passed by ``until``.
+
+    Returns ``customer_id, signed_up_at, due_at, name, email`` and the sign-up's ``log_partition`` and ``log_offset``. The record's key
+    names the customer; the first insert is the sign-up. Name and email are those that held at ``due_at``; customers deleted by then
+    are left out. Orders are reduced to the customers who need no reminder before these are taken away.
+    """
+    decoded = decode_envelope(customer_records, CUSTOMER_FIELDS, keep=(*LOG_META, "msg_key")).where(F.col("op").isin("r", "c", "u", "d"))
+    people = decoded.select(*LOG_META, F.from_json(F.col("msg_key").cast("string"), "id long")["id"].alias("customer_id"), "op", "name", "email").where("customer_id is not null")
+    first = people.where("op = 'c'").groupBy("customer_id").agg(F.min_by(F.struct("log_ts", "log_partition", "log_offset"), "log_offset").alias("first"))
+    due_at = F.timestamp_micros(F.unix_micros("first.log_ts") + F.lit(duration_micros(wait)))
+    signups = first.select("customer_id", F.col("first.log_ts").alias("signed_up_at"), due_at.alias("due_at"), "first.log_partition", "first.log_offset").where(F.col("due_at") <= until)
+    times = signups.select("customer_id", "signed_up_at", "due_at")
+    ordered = inserts.select("customer_id", "log_ts").join(times, "customer_id").where("log_ts >= signed_up_at and log_ts < due_at").select("customer_id").distinct()
+    last = people.join(times, "customer_id").where("log_ts <= due_at").groupBy("customer_id").agg(F.max_by(F.struct("op", "name", "email"), people["log_offset"]).alias("last"))
+    return signups.join(ordered, "customer_id", "left_anti").join(last.where("last.op <> 'd'"), "customer_id").select(
+        "customer_id", "signed_up_at", "due_at", "last.name", "last.email", "log_partition", "log_offset")
+
+
 def customer_versions(customer_records: DataFrame) -> DataFrame:
     """What each customer was called, and since and until when, in log time: ``customer_id, since, until, name, email``.
 

@@ -6,6 +6,7 @@ import json
 from changeflow.operators.customers import cohort_retention, customer_versions, enriched_orders, spend_sessions
 from changeflow.operators.lifecycle import order_field_drift, order_lifecycle_latency
 from changeflow.operators.records import decode_order_changes, inserted_orders
+from changeflow.streaming.reminders import published_reminders, signup_reminders_stream
 from tests.builders import envelope, log_frame, order
 
 DAY = "2026-05-04"
@@ -51,6 +52,27 @@ def test_orders_carry_the_customer_of_their_time(spark):
         ("Ann", "a@x"), ("Ann", "a@x"), ("Ann", "a@x"), ("Anne", "b@x"), (None, None), (None, None), ("Bo", None), (None, None), (None, None)]
 
 
+def test_reminders_in_steps_are_published_once(spark, scratch_dir):
+    def signed(offset, time, key, op="c", name="Al"):
+        return offset, f"2026-05-{time}", key, envelope(op, None if op == "d" else {"id": key, "name": name, "email": None})
+
+    def bought(offset, time, customer):
+        return offset, f"2026-05-{time}", offset, order("c", offset, customer, 1.0, None)
+
+    steps = [([signed(0, "01 10:00:00", 1), signed(1, "01 11:00:00", 2), signed(2, "01 12:00:00", 3)], [bought(0, "01 12:00:00", 2), bought(1, "02 10:00:00", 3)]),
+             ([signed(3, "02 11:30:00", 3, "u", "Bo"), signed(4, "02 11:40:00", 4)], [bought(2, "02 12:00:00", 3)]),
+             ([signed(5, "01 09:00:00", 5), signed(6, "03 11:00:00", 4, "d"), signed(7, "03 11:00:00", 6)], [bought(3, "04 10:59:59", 9)])]
+    sent = []
+    for people, orders in steps:
+        log_frame(spark, people, topic="people").write.mode("append").parquet(f"{scratch_dir}/people")
+        log_frame(spark, orders).write.mode("append").parquet(f"{scratch_dir}/orders")
+        signup_reminders_stream(spark, f"{scratch_dir}/people", f"{scratch_dir}/orders", f"{scratch_dir}/out", f"{scratch_dir}/checkpoint",
+                                trigger={"availableNow": True}).awaitTermination()
+        sent.append(sorted((r.customer_id, r.name) for r in published_reminders(spark, f"{scratch_dir}/out").collect()))
+    # Customer 3 ordered within the day, customer 4 was deleted by then, and the sign-up of customer 5 arrived late.
+    assert sent == [[(1, "Al")], [(1, "Al")], [(1, "Al"), (5, "Al")]]
+
+
 def test_a_busy_customer_is_split_over_tasks(spark):
     people = log_frame(spark, [(0, f"{DAY} 00:00:00", 7, person("c", "Kim"))])
     log = orders(spark, *[(7, 1.0, None)] * 400)
