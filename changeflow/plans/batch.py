@@ -113,11 +113,11 @@ def split_order_log(spark: SparkSession, tables: str, valid_out: str, quarantine
     quarantined.write.mode("overwrite").parquet(quarantine_out)
 
 
-def recover_order_log(spark: SparkSession, tables: str, out: str) -> DataFrame:
+def recover_order_log(spark: SparkSession, tables: str, out: str) -> None:
     """Repair the order log's quarantined records and write them to fresh folders under ``out``.
 
     ``repaired`` is a log like the one they came from, so every sales job can read it beside that; ``quarantine`` keeps the others
-    as they were sent, with their reason. Returns all of them with the outcome.
+    as they were sent, with their reason; ``checked`` holds all of them with the outcome.
     """
     quarantined = records.distinct_records(records.split_order_records(order_log(spark, tables))[1])
     recovery.recovered_orders(quarantined).write.parquet(f"{out}/checked")
@@ -125,12 +125,13 @@ def recover_order_log(spark: SparkSession, tables: str, out: str) -> DataFrame:
     checked.where("repaired").select(*LOG_SCHEMA.names).write.parquet(f"{out}/repaired")
     as_sent = checked.where(~F.col("repaired")).withColumn("msg_value", F.col("sent_value"))
     as_sent.select(*LOG_SCHEMA.names, "reason").write.parquet(f"{out}/quarantine")
-    return checked
 
 
 def recover_quarantined_orders(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantined order records after repair: what they say now, and whether jobs can use them."""
-    return recover_order_log(spark, tables, run_dir(spark, "recovered_orders")).select(
+    out = run_dir(spark, "recovered_orders")
+    recover_order_log(spark, tables, out)
+    return spark.read.parquet(f"{out}/checked").select(
         *records.COORDS, "reason", "op", "id", "customer_id", "amount", "ordered_at", "repaired")
 
 
