@@ -183,3 +183,9 @@ def test_near_vectors_meet_across_partition_borders(spark):
 @pytest.mark.parametrize("operator", [near_documents, without_repeats, without_near_duplicates])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_no_vectors(spark):
+    assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+    alone = near_vectors(spark.createDataFrame([(3, [1.0, 0.0]), (4, None)], "vec_id long, embedding array<float>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in alone) == [(3, 0, 3, True), (4, 0, 4, True)]
