@@ -156,12 +156,13 @@ def enriched_orders(inserts: DataFrame, versions: DataFrame, spread: int = 16) -
     """Each insert with the customer's name and email as they stood when it was logged; nulls if unknown or deleted.
 
     A customer has few versions but may have very many orders. Orders are dealt over ``spread`` tasks per customer, each of which gets all
-    versions of the customer.
+    versions of the customer. Both sides are sorted for the join: Spark takes the versions for smaller than they are, and would
+    gather all of them on the driver to send them to every task.
     """
     share = F.pmod(F.xxhash64("topic", "log_partition", "log_offset"), F.lit(spread)).cast("int")
     versions = versions.select("*", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("share")).withColumnRenamed("customer_id", "of_customer")
     orders = inserts.withColumn("share_of_orders", share)
     holds = ((F.col("customer_id") == F.col("of_customer")) & (F.col("share_of_orders") == F.col("share"))
              & (F.col("since").isNull() | (F.col("log_ts") >= F.col("since"))) & (F.col("until").isNull() | (F.col("log_ts") < F.col("until"))))
-    return orders.join(versions, holds, "left").select(
+    return orders.join(versions.hint("merge"), holds, "left").select(
         *LOG_META, "id", "customer_id", "amount", "ordered_at", F.col("name").alias("customer_name"), F.col("email").alias("customer_email"))

@@ -52,6 +52,12 @@ def test_orders_carry_the_customer_of_their_time(spark):
         ("Ann", "a@x"), ("Ann", "a@x"), ("Ann", "a@x"), ("Anne", "b@x"), (None, None), (None, None), ("Bo", None), (None, None), (None, None)]
 
 
+def test_customer_versions_are_not_gathered_on_the_driver(spark):
+    log, people = orders(spark, (1, 1.0, None)), log_frame(spark, [(0, f"{DAY} 10:00:00", 1, person("c", "Ann"))], topic="people")
+    plan = enriched_orders(inserted_orders(log), customer_versions(people).limit(1))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_reminders_in_steps_are_published_once(spark, scratch_dir):
     def signed(offset, time, key, op="c", name="Al"):
         return offset, f"2026-05-{time}", key, envelope(op, None if op == "d" else {"id": key, "name": name, "email": None})
