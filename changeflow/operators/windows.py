@@ -12,9 +12,10 @@ split so that the shuffles carry far fewer rows:
 2. **Chunks.**  Window starts are grouped into chunks of several window
    lengths.  Each pane is sent to the one or two chunks its windows start
    in, partitioned by (key, chunk).
-3. **Local expansion.**  Inside each partition a pane expands into its
-   window starts and is summed per (key, window).  The grouping keys
-   contain the partitioning keys, so this needs no further exchange.
+3. **Sweep.**  Inside a chunk each pane adds its cents where its first window
+   starts and takes them back behind its last one.  Running sums in that
+   order give the total of every stretch of equal windows, which is then
+   written out window by window.  No task holds the windows it has written.
 
 A hot key is spread over its chunks (one per few hours of event time), and
 each task sees at most a chunk's worth of panes per key.
@@ -56,17 +57,20 @@ def expand_and_sum(
     size: int,
     slide: int,
     extra_keys: list[str] = (),
+    touches: Column | None = None,
 ) -> DataFrame:
     """Sum ``cents`` of each row into every window start in ``[lo, hi]`` (micros).
 
     ``rows`` carry ``cents`` plus the ``by`` and ``extra_keys`` columns; the
     result has ``by``, ``extra_keys``, ``window_start`` (micros) and ``cents``.
     Rows are first combined per (keys, lo, hi), then co-located by
-    (keys, chunk of window start) and expanded locally.
+    (keys, chunk of window start) and swept in the order of their window starts.
+    With ``touches``, only windows holding a row for which it is true are returned.
     """
     keys = list(by) + list(extra_keys)
     chunk = _chunk_micros(size, slide)
-    panes = rows.groupBy(*keys, lo.alias("lo"), hi.alias("hi")).agg(F.sum("cents").alias("cents"))
+    touching = F.lit(1) if touches is None else F.max(touches.cast("int"))
+    panes = rows.groupBy(*keys, lo.alias("lo"), hi.alias("hi")).agg(F.sum("cents").alias("cents"), touching.alias("touching"))
     panes = panes.where(F.col("lo") <= F.col("hi"))
     c_lo = floor_div(F.col("lo"), chunk)
     c_hi = floor_div(F.col("hi"), chunk)
@@ -74,18 +78,22 @@ def expand_and_sum(
         *by, "chunk"
     )
     first = F.greatest(F.col("lo"), F.col("chunk") * F.lit(chunk))
-    last = F.least(F.col("hi"), (F.col("chunk") + 1) * F.lit(chunk) - F.lit(slide))
-    expanded = routed.select(
+    behind = F.least(F.col("hi") + F.lit(slide), (F.col("chunk") + 1) * F.lit(chunk))
+    edges = F.array(F.struct(first.alias("at"), F.lit(1).alias("sign")), F.struct(behind.alias("at"), F.lit(-1).alias("sign")))
+    steps = routed.select(*keys, "chunk", "cents", "touching", F.inline(edges))
+    # What ends goes before what begins, so a running sum never holds rows that share no window.
+    in_order = Window.partitionBy(*by, "chunk", *extra_keys).orderBy("at", "sign")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    amounts = F.sum(F.when(F.col("cents").isNotNull(), F.col("sign")).otherwise(0)).over(so_far)
+    stretches = steps.select(
         *keys,
-        "chunk",
-        "cents",
-        F.explode(F.sequence(first, last, F.lit(slide).cast("bigint"))).alias("window_start"),
-    )
-    return (
-        expanded.groupBy(*by, "chunk", "window_start", *extra_keys)
-        .agg(F.sum("cents").alias("cents"))
-        .drop("chunk")
-    )
+        "at",
+        F.lead("at").over(in_order).alias("until"),
+        F.sum(F.col("sign") * F.col("touching")).over(so_far).alias("touched"),
+        F.when(amounts > 0, F.sum(F.col("sign") * F.col("cents")).over(so_far)).alias("cents"),
+    ).where("touched > 0 and until > at")
+    starts = F.sequence(F.col("at"), F.col("until") - F.lit(slide), F.lit(slide).cast("bigint"))
+    return stretches.select(*keys, F.explode(starts).alias("window_start"), "cents")
 
 
 def _window_columns(summed: DataFrame, by: list[str], size: int, extra: list[str] = ()) -> DataFrame:

@@ -223,3 +223,20 @@ def test_a_hot_customer_is_spread_over_tasks(spark):
     assert max(sizes) < 0.25 * sum(sizes)
     # The hot customer's windows land in many tasks, not one.
     assert len(hot) >= 4
+
+
+def summed_before_expanding(windows_of) -> bool:
+    plan = windows_of._jdf.queryExecution().optimizedPlan().toString()
+    # Plans are printed from the result down.
+    return "Aggregate" in plan and plan.index("Generate") < plan.index("Aggregate")
+
+
+def test_hour_windows_are_written_without_holding_them(inserts):
+    assert summed_before_expanding(windows.sliding_totals(inserts, "1 hour", "1 minute"))
+
+
+def test_windows_of_amounts_at_the_limit_do_not_overflow(spark):
+    # Made-up amounts whose cents fill 63 bits, in windows that touch.
+    rows = [(i, "2025-10-30 12:00:00", i, order("c", i, 1, 9e16, f"2025-10-30T12:{m}:00Z")) for i, m in enumerate(("00", "10"))]
+    found = windows.sliding_totals(records.inserted_orders(log_frame(spark, rows)), "10 minutes", "1 minute").collect()
+    assert [r.total for r in found] == [9e16] * 20
