@@ -153,11 +153,13 @@ def encode_window_messages(windows: DataFrame, by: str = "customer_id") -> DataF
 def peak_window_per_customer(windows: DataFrame) -> DataFrame:
     """Each customer's window with the greatest total; ties go to the earliest start."""
     ranked = windows.where(F.col("customer_id").isNotNull() & F.col("total").isNotNull())
-    best = F.max_by(
-        F.struct("window_start", "window_end", "total"),
-        F.struct(F.col("total"), -F.unix_micros("window_start")),
+    # Total and start as one number keep this a hash aggregate: windows are reduced where they are, unsorted.
+    # Microseconds of a timestamp stay far below 10 ** 18.
+    cents = F.round(F.col("total") * F.lit(100.0)).cast("decimal(19,0)")
+    rank = cents * F.lit(10**18).cast("decimal(19,0)") - F.unix_micros("window_start").cast("decimal(18,0)")
+    return ranked.withColumn("rank", rank).groupBy("customer_id").agg(
+        *[F.max_by(c, "rank").alias(c) for c in ("window_start", "window_end", "total")]
     )
-    return ranked.groupBy("customer_id").agg(best.alias("b")).select("customer_id", "b.*")
 
 
 # --- Replay of the streaming engine's watermark -----------------------------

@@ -240,3 +240,8 @@ def test_windows_of_amounts_at_the_limit_do_not_overflow(spark):
     rows = [(i, "2025-10-30 12:00:00", i, order("c", i, 1, 9e16, f"2025-10-30T12:{m}:00Z")) for i, m in enumerate(("00", "10"))]
     found = windows.sliding_totals(records.inserted_orders(log_frame(spark, rows)), "10 minutes", "1 minute").collect()
     assert [r.total for r in found] == [9e16] * 20
+
+
+def test_peaks_are_found_without_sorting_windows(inserts):
+    plan = windows.peak_window_per_customer(windows.sliding_totals(inserts))._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
