@@ -245,3 +245,7 @@ def test_windows_of_amounts_at_the_limit_do_not_overflow(spark):
 def test_peaks_are_found_without_sorting_windows(inserts):
     plan = windows.peak_window_per_customer(windows.sliding_totals(inserts))._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan
+
+
+def test_messages_are_encoded_without_holding_windows(inserts):
+    assert summed_before_expanding(windows.encode_window_messages(windows.sliding_totals(inserts)))
