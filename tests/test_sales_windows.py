@@ -249,3 +249,7 @@ def test_peaks_are_found_without_sorting_windows(inserts):
 
 def test_messages_are_encoded_without_holding_windows(inserts):
     assert summed_before_expanding(windows.encode_window_messages(windows.sliding_totals(inserts)))
+
+
+def test_ten_minute_windows_are_written_without_holding_them(inserts):
+    assert summed_before_expanding(windows.sliding_totals(inserts, "10 minutes", "1 minute"))
