@@ -281,3 +281,46 @@ def test_window_stream_reads_configured_field_names(spark, scratch_dir):
     run(jobs.spend_windows_stream(spark, source, out, chk, trigger=ONCE, names=names))
     got = {(r.customer_id, r.total) for r in jobs.latest_window_totals(spark, out).collect()}
     assert got == {(9, 12.5)}
+
+
+def test_updates_from_panes_match_the_replay(spark, scratch_dir):
+    deliveries = LATE_DELIVERIES + [
+        # Made-up orders: one adds to a window of the delivery before, one has no customer, one no amount, one is a copy.
+        [(4, "2025-10-30 12:34:00", 5, order("c", 5, 1, 1.0, "2025-10-30T12:29:00Z")), (5, "2025-10-30 12:34:00", 6, order("c", 6, None, 2.0, "2025-10-30T12:31:00Z")),
+         (6, "2025-10-30 12:34:00", 7, order("c", 7, 2, None, "2025-10-30T12:31:00Z")), (6, "2025-10-30 12:34:00", 7, order("c", 7, 2, None, "2025-10-30T12:31:00Z"))]]
+    source, out, chk = (os.path.join(scratch_dir, p) for p in ("source", "out", "chk"))
+    for rows in deliveries:
+        deliver(spark, source, rows)
+        run(jobs.spend_windows_stream(spark, source, out, chk, trigger=ONCE, state_store="panes", dedupe=True))
+    batched = None
+    for k, rows in enumerate(deliveries):
+        frame = records.inserted_orders(log_frame(spark, rows)).withColumn("batch", F.lit(k).cast("bigint"))
+        batched = frame if batched is None else batched.unionByName(frame)
+    columns = ["window_start", "window_end", "customer_id", "total"]
+    published, replayed = (sorted(map(str, found.select(*columns).collect())) for found in (jobs.window_update_messages(spark, out), windows.window_updates(batched)))
+    assert published == replayed and len(published) == 25 + 10 + 10 + 10
+    assert jobs.latest_window_totals(spark, out).where("customer_id = 1 and window_start = timestamp'2025-10-30 12:25:00'").first().total == 21.0
+
+
+def test_alerts_from_panes_see_earlier_orders(spark, scratch_dir):
+    source, alerts, chk = (os.path.join(scratch_dir, p) for p in ("source", "alerts", "chk"))
+    for i, minute in enumerate((0, 5, 6)):
+        deliver(spark, source, [(i, "2025-10-30 12:10:00", i, order("c", i, 1, 3000.0, f"2025-10-30T12:0{minute}:00Z"))])
+        run(jobs.spend_alerts_stream(spark, source, alerts, chk, threshold=5000.0, trigger=ONCE, state_store="panes"))
+    found = {r.window_start.strftime("%H:%M"): r.total for r in jobs.read_alerts(spark, alerts).collect()}
+    assert found == {f"11:{m}": 6000.0 for m in range(56, 60)} | {"12:00": 6000.0} | {f"12:0{m}": 6000.0 for m in range(1, 6)}
+
+
+def test_replayed_log_keeps_no_row_per_window(spark, scratch_dir):
+    from changeflow.plans import streams
+
+    deliver(spark, f"{scratch_dir}/order_log.parquet", [(i, "2025-10-30 12:00:00", i, order("c", i, 1, 6000.0, "2025-10-30T12:00:00Z")) for i in range(3)])
+    seen = []
+    wait, streams._run = streams._run, lambda query: (wait(query), seen.append(query.lastProgress))
+    try:
+        for replay, rows in ((streams.spend_windows_10m_stream, 10),):
+            assert [r.total for r in replay(spark, scratch_dir).collect()] == [18000.0] * rows
+    finally:
+        streams._run = wait
+    # What is left is one key per record, by which copies are found.
+    assert [sum(s["numRowsTotal"] for s in p["stateOperators"]) for p in seen] == [3] * len(seen)
