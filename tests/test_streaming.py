@@ -318,7 +318,7 @@ def test_replayed_log_keeps_no_row_per_window(spark, scratch_dir):
     seen = []
     wait, streams._run = streams._run, lambda query: (wait(query), seen.append(query.lastProgress))
     try:
-        for replay, rows in ((streams.spend_windows_10m_stream, 10), (streams.spend_windows_1h_stream, 60)):
+        for replay, rows in ((streams.spend_windows_10m_stream, 10), (streams.spend_windows_1h_stream, 60), (streams.spend_alerts_stream, 10)):
             assert [r.total for r in replay(spark, scratch_dir).collect()] == [18000.0] * rows
     finally:
         streams._run = wait
