@@ -28,8 +28,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cut passages that stand more than once."""
-    return without_repeated_passages(docs)
+    """Cut passages of more than 50 words, or of 400 bytes, that stand more than once."""
+    return without_repeated_passages(docs, words=50)
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -12,6 +12,7 @@ from changeflow.llm.decontamination import contained_items, without_items
 from changeflow.llm.embeddings import near_vectors
 from changeflow.llm.near_documents import near_documents, without_near_duplicates
 from changeflow.llm.repeats import common_prefixes, suffix_array, without_repeated_passages, without_repeats
+from corpus_pipeline import no_repeated_passages
 
 
 def prose(seed, n):
@@ -115,6 +116,14 @@ def test_cut_text_stays_valid(spark):
     assert kept[1][0].startswith("one") and kept[1][0].endswith("end") and kept[1][1] == len(kept[1][0]) < 12
 
 
+def test_passages_are_cut_by_their_words(spark):
+    # Made-up words of six letters: 55 of them take less than 400 bytes, 45 more than 250.
+    long, short = (" ".join(f"{kind}{i:05}" for i in range(n)) for kind, n in (("l", 55), ("s", 45)))
+    rows = [(i, f"{prose(i, 30)} {long} {prose(i + 2, 30)} {short} {prose(i + 4, 30)}") for i in (1, 2)]
+    kept = no_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert len(kept) == 2 and all("l00020" not in r.text and short in r.text for r in kept)
+
+
 def test_benchmark_items_in_long_documents(spark):
     items = [(i, prose(f"item{i}", 20 + i)) for i in range(12)] + [(98, "too short"), (99, None)]
     hidden = prose(1, 3000) + " " + items[3][1].upper().replace(" ", ", ") + " " + prose(2, 3000)
