@@ -71,6 +71,20 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 160)}}
 
 
+def test_components_leave_few_files(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = components(spark.createDataFrame([(i, i + 1) for i in range(100)], "a long, b long"))
+        # The links that the last round left, and as many partitions as there are in a shuffle.
+        assert found.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 40
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_repeats_equal_brute_force(spark):
     length = 40
     passage = prose("p", 30)
