@@ -11,7 +11,7 @@ from changeflow.llm.components import components
 from changeflow.llm.decontamination import contained_items, without_items
 from changeflow.llm.embeddings import near_vectors
 from changeflow.llm.near_documents import near_documents, without_near_duplicates
-from changeflow.llm.repeats import common_prefixes, suffix_array, without_repeated_passages, without_repeats
+from changeflow.llm.repeats import common_prefixes, document_repeats, repeats_and_rest, suffix_array, without_repeated_passages, without_repeats
 from corpus_pipeline import no_repeated_passages
 
 
@@ -138,6 +138,30 @@ def test_passages_are_cut_by_their_words(spark):
     assert len(kept) == 2 and all("l00020" not in r.text and short in r.text for r in kept)
 
 
+def test_documents_lose_passages_by_words_and_count_bytes(spark, scratch_dir):
+    # Made-up words of six letters: 55 of them take less than 400 bytes, 70 take more, 35 are few.
+    middle, long, few = (" ".join(f"{kind}{i:05}" for i in range(n)) for kind, n in (("m", 55), ("l", 70), ("f", 35)))
+    rows = [(i, f"{prose(i, 30)} {middle} {prose(i + 9, 30)} {few} {prose(i + 18, 30)}" + f" {long}" * (i > 2)) for i in (1, 2, 3, 4)] + [(5, None), (6, long)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    got = {r.doc_id: r for r in document_repeats(spark, scratch_dir).collect()}
+    assert [got[i].n_spans for i in range(1, 7)] == [0, 0, 1, 1, 0, 1]
+    assert [got[i].n_removed >= len(long) for i in range(1, 7)] == [False, False, True, True, False, True]
+    assert all("m00020" not in got[i].text and "l00020" not in got[i].text and few in got[i].text for i in (1, 2, 3, 4))
+    assert got[5].text is None and got[6].text == ""
+
+
+def test_second_search_equals_separate_ones(spark):
+    passage = prose("p", 260)
+    texts = [prose(i, 200) for i in range(20)] + [prose(i, 5) + passage[i * 7 % 500 : i * 7 % 500 + 240 + i * 3] + prose(-i, 9) for i in range(1, 150)]
+    texts += [texts[0], texts[0], "ha " * 300, "é" * 300, passage[:400], passage[:399], "", None]
+    documents = spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(6)
+    got = sorted((r.doc_id, r.text or "", bytes(r.kept), r.spans, r.rest or "") for r in repeats_and_rest(documents).collect())
+    exact = sorted((r.doc_id, r.text or "", bytes(r.kept), r.spans) for r in without_repeats(documents).collect())
+    rest = sorted((r.doc_id, r.text or "", bytes(r.kept).decode()) for r in without_repeats(documents, words=50).collect())
+    assert [g[:4] for g in got] == exact and [(g[0], g[1], g[4]) for g in got] == rest
+    assert len({len(r[3]) for r in exact}) > 1
+
+
 def test_benchmark_items_in_long_documents(spark):
     items = [(i, prose(f"item{i}", 20 + i)) for i in range(12)] + [(98, "too short"), (99, None)]
     hidden = prose(1, 3000) + " " + items[3][1].upper().replace(" ", ", ") + " " + prose(2, 3000)
