@@ -36,7 +36,7 @@ def test_window_expansion_adds_no_shuffle_after_routing(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     lines = plan.splitlines()
-    expand = next(i for i, line in enumerate(lines) if "explode(sequence(greatest(lo" in line)
+    expand = next(i for i, line in enumerate(lines) if "explode(sequence(at#" in line)
     # Above the local expansion (towards the root) there is no exchange.
     assert not any("Exchange" in line for line in lines[:expand])
     # Panes, routing, and the scan spread: three exchanges in all.
